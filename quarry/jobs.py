@@ -10,8 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import warehouse
-from quarry.sources.tables import TableFolder
+from quarry.operators.cleaning import cleaned_trips, load_trips
+from quarry.operators.dedupe import drop_exact_repeats
+from quarry.operators.integrity import warehouse_integrity
+from quarry.plans import analytics, trip_quality, trips, warehouse
+from quarry.session import new_run_folder
+from quarry.sources.catalog import publish_table
+from quarry.sources.tables import TableFolder, read_table
+from quarry.sources.trip_files import clean_trips_table
 
 
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
@@ -110,3 +116,126 @@ def sales_opportunity(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.report_row_counts(_tables(spark, folder))
+
+
+# Trip feed: load rules, cleanup and reports.
+RAW_TRIPS = "taxi_trips_raw"
+TRIPS_TABLE = "taxi.trips"
+
+
+def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaned_trips(read_table(spark, folder, RAW_TRIPS))
+
+
+def trip_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw feed into the typed trips table, then delete zero trips by writing the
+    kept rows to a new folder and switching the table to it. Returns the cleaned table."""
+    base = new_run_folder(spark, "tables")
+    publish_table(load_trips(read_table(spark, folder, RAW_TRIPS)), TRIPS_TABLE, base, mode="overwrite")
+    return clean_trips_table(spark, TRIPS_TABLE, base)
+
+
+def trip_column_check(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_quality.trip_column_check(load_trips(read_table(spark, folder, RAW_TRIPS)))
+
+
+def trip_load_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_quality.trip_load_quality(read_table(spark, folder, RAW_TRIPS))
+
+
+def trip_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_quality.exact_duplicates(read_table(spark, folder, RAW_TRIPS))
+
+
+def avg_fare(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.avg_fare(_cleaned(spark, folder))
+
+
+def fare_range(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.fare_range(_cleaned(spark, folder))
+
+
+def top_driver(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.top_driver(_cleaned(spark, folder))
+
+
+def tips_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.tips_by_payment(_cleaned(spark, folder))
+
+
+def trip_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.hourly_demand(_cleaned(spark, folder))
+
+
+def driver_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.driver_daily_summary(_cleaned(spark, folder))
+
+
+def top_drivers_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.top_drivers_per_day(_cleaned(spark, folder))
+
+
+def medallion_driver_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.medallion_driver_counts(_cleaned(spark, folder))
+
+
+def trip_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.fare_quantiles(_cleaned(spark, folder))
+
+
+def driver_count_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.driver_count_approx(_cleaned(spark, folder))
+
+
+# Warehouse validation and analyses.
+
+def warehouse_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse_integrity(_tables(spark, folder))
+
+
+def orders_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    return drop_exact_repeats(_tables(spark, folder)["orders"])
+
+
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_order_summary(_tables(spark, folder))
+
+
+def customer_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_revenue_rank(_tables(spark, folder))
+
+
+def distinct_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.distinct_customers_approx(_tables(spark, folder))
+
+
+def heavy_hitter_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.heavy_hitter_suppliers(_tables(spark, folder))
+
+
+def monthly_revenue_running(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_revenue_running(_tables(spark, folder))
+
+
+def nation_trade_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.nation_trade_matrix(_tables(spark, folder))
+
+
+def part_cost_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.part_cost_spread(_tables(spark, folder))
+
+
+def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_rollup(_tables(spark, folder))
+
+
+def ship_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ship_delay_quantiles(_tables(spark, folder))
+
+
+def supplier_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.supplier_late_rate(_tables(spark, folder))
+
+
+def supplier_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.supplier_revenue_rank(_tables(spark, folder))
