@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.cleaning import cleaned_trips, load_trips
 from quarry.operators.dedupe import drop_exact_repeats
 from quarry.operators.integrity import warehouse_integrity
-from quarry.plans import analytics, trip_quality, trips, warehouse
+from quarry.plans import analytics, lineitem, trip_quality, trips, warehouse
+from quarry.plans.orders import current_orders, init_order_store, merge_order_changes
 from quarry.session import new_run_folder
 from quarry.sources.catalog import publish_table
 from quarry.sources.tables import TableFolder, read_table
@@ -239,3 +240,23 @@ def supplier_late_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def supplier_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.supplier_revenue_rank(_tables(spark, folder))
+
+
+# Orders and lineitem publishing.
+
+def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish wh_orders as the orders table, then merge the order change feed into it."""
+    t = _tables(spark, folder)
+    store = init_order_store(spark, t["orders"], new_run_folder(spark, "orders-store"), "warehouse.orders")
+    merge_order_changes(spark, store, t["order_updates"])
+    return current_orders(spark, store)
+
+
+def lineitem_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return lineitem.quarantine_lineitem(spark, _tables(spark, folder), new_run_folder(spark, "lineitem"))
+
+
+def lineitem_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_run_folder(spark, "lineitem-by-month")
+    lineitem.write_partitioned_by_ship_month(_tables(spark, folder), path)
+    return lineitem.rows_per_ship_month(spark, path)

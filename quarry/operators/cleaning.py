@@ -45,12 +45,13 @@ def parsed_field(name: str, raw: Column) -> Column:
     return present(raw)
 
 
-def parse_trip_fields(raw: DataFrame) -> DataFrame:
-    """Parse the 17 text fields into their declared types (NULL for missing or junk)."""
-    return raw.select(*[parsed_field(n, F.col(n)).alias(n) for n in TRIP_NAMES])
+def parse_trip_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the 17 text fields into their declared types (NULL for missing or junk); the
+    ``keep`` columns pass through unchanged."""
+    return raw.select(*[parsed_field(n, F.col(n)).alias(n) for n in TRIP_NAMES], *keep)
 
 
-def fill_trip_defaults(parsed: DataFrame) -> DataFrame:
+def fill_trip_defaults(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Replace NULLs with the fixed defaults: ``UNKNOWN`` licence and medallion, ``UNK``
     payment type, zero fare and distance, and 2013-01-01 12:02:00 for each time on its own."""
     cols = []
@@ -63,12 +64,13 @@ def fill_trip_defaults(parsed: DataFrame) -> DataFrame:
         elif name in TIME_COLUMNS:
             c = F.coalesce(c, F.lit(DEFAULT_TRIP_TIME).cast("timestamp_ntz"))
         cols.append(c.alias(name))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *keep)
 
 
-def load_trips(raw: DataFrame) -> DataFrame:
-    """Typed trips from raw trip text: parse, then fill the defaults."""
-    return fill_trip_defaults(parse_trip_fields(raw))
+def load_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed trips from raw trip text: parse, then fill the defaults. The ``keep`` columns
+    pass through unchanged."""
+    return fill_trip_defaults(parse_trip_fields(raw, keep), keep)
 
 
 def zero_trip(trips: DataFrame | None = None) -> Column:
