@@ -74,3 +74,42 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM wh_lineitem)
 """
 
 ORDERS_DEDUPE_SQL = "SELECT DISTINCT * FROM wh_orders"
+
+ROWS_PER_SHIP_MONTH_SQL = """
+SELECT CAST(extract(year FROM l_shipdate) AS INTEGER) AS ship_year, CAST(extract(month FROM l_shipdate) AS INTEGER) AS ship_month,
+       count(*) AS rows
+FROM wh_lineitem GROUP BY 1, 2
+"""
+
+LINEITEM_ROWS_SQL = "SELECT * FROM wh_lineitem"
+
+DAILY_REVENUE_SQL = f"""
+SELECT l_shipdate, count(*) AS lines, CAST(sum({NET}) AS DECIMAL(38,4)) AS revenue FROM wh_lineitem GROUP BY l_shipdate
+"""
+
+LINEITEM_QUARANTINE_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER () AS row_id FROM wh_lineitem),
+labelled AS (
+  SELECT n.*,
+    CASE
+      WHEN l_orderkey IS NULL OR l_partkey IS NULL OR l_suppkey IS NULL OR l_linenumber IS NULL OR l_quantity IS NULL
+        OR l_extendedprice IS NULL OR l_discount IS NULL OR l_tax IS NULL OR l_returnflag IS NULL OR l_linestatus IS NULL
+        OR l_shipdate IS NULL OR l_commitdate IS NULL OR l_receiptdate IS NULL OR l_shipinstruct IS NULL
+        OR l_shipmode IS NULL OR l_comment IS NULL THEN 'null_column'
+      WHEN length(l_returnflag) > 1 OR length(l_linestatus) > 1 OR length(l_shipinstruct) > 25
+        OR length(l_shipmode) > 10 OR length(l_comment) > 44 THEN 'too_long'
+      WHEN NOT EXISTS (SELECT 1 FROM wh_orders o WHERE o.o_orderkey = n.l_orderkey) THEN 'orphan_order'
+      WHEN NOT EXISTS (SELECT 1 FROM partsupp p WHERE p.ps_partkey = n.l_partkey AND p.ps_suppkey = n.l_suppkey)
+        THEN 'orphan_partsupp'
+      WHEN (SELECT count(*) FROM (SELECT DISTINCT * FROM wh_lineitem d
+              WHERE d.l_orderkey = n.l_orderkey AND d.l_linenumber = n.l_linenumber) v) > 1 THEN 'key_conflict'
+      WHEN row_number() OVER (PARTITION BY l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedprice,
+             l_discount, l_tax, l_returnflag, l_linestatus, l_shipdate, l_commitdate, l_receiptdate, l_shipinstruct,
+             l_shipmode, l_comment ORDER BY row_id) > 1 THEN 'repeated_row'
+    END AS reason
+  FROM numbered n)
+SELECT l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedprice, l_discount, l_tax, l_returnflag,
+       l_linestatus, l_shipdate, l_commitdate, l_receiptdate, l_shipinstruct, l_shipmode, l_comment, reason
+FROM labelled WHERE reason IS NOT NULL
+"""

@@ -77,7 +77,7 @@ def merge_order_changes(spark: SparkSession, store: OrderStore, changes: DataFra
      .write.parquet(staged))
     fresh = spark.read.parquet(staged)
     if fresh.isEmpty():
-        return spark.table(store.table)
+        return current_orders(spark, store)
     touched = fresh.select(KEY).distinct()
     history = log.join(touched, KEY, "left_semi").unionByName(fresh)
     snapshot = spark.read.parquet(store.snapshot)
@@ -86,10 +86,13 @@ def merge_order_changes(spark: SparkSession, store: OrderStore, changes: DataFra
     untouched = current.join(touched, KEY, "left_anti")
     publish_table(untouched.unionByName(recomputed), store.table, f"{store.base}/versions", mode="overwrite")
     fresh.write.mode("append").parquet(store.changelog)
-    return spark.table(store.table)
+    return current_orders(spark, store)
 
 
 def current_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
+    """The published orders. The table is refreshed first: a stream publishes new versions
+    from its own session, and this session may still hold the previous file listing."""
+    spark.catalog.refreshTable(store.table)
     return spark.table(store.table).select(*ORDER_COLUMNS)
 
 

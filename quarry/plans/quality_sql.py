@@ -82,3 +82,20 @@ TRIP_EXACT_DUPLICATES_SQL = (
     f"SELECT {', '.join(TRIP_NAMES)}, count(*) AS copies FROM taxi_trips_raw "
     f"GROUP BY ALL HAVING count(*) > 1"
 )
+
+
+def _load_report_sql() -> str:
+    """The integrity rules over tables loaded from text, where empty text loads as ''."""
+    sql = WAREHOUSE_INTEGRITY_SQL
+    ctes = []
+    for table in WAREHOUSE_TABLES:
+        src = WAREHOUSE_FILES[table]
+        cols = []
+        for col, dtype, _, _ in WAREHOUSE_COLUMNS[table]:
+            cols.append(f"coalesce({col}, '') AS {col}" if dtype.typeName() == "string" else col)
+        ctes.append(f"loaded_{src} AS (SELECT {', '.join(cols)} FROM {src})")
+        sql = sql.replace(f" FROM {src}", f" FROM loaded_{src}")
+    return "WITH " + ",\n".join(ctes) + "\n" + sql
+
+
+WAREHOUSE_LOAD_REPORT_SQL = _load_report_sql()
