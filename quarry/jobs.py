@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.cleaning import cleaned_trips, load_trips
 from quarry.operators.dedupe import drop_exact_repeats
 from quarry.operators.integrity import warehouse_integrity
-from quarry.plans import analytics, lineitem, trip_quality, trips, warehouse
+from quarry.plans import analytics, lineitem, models, trip_quality, trips, warehouse
 from quarry.plans.orders import current_orders, init_order_store, merge_order_changes
 from quarry.session import new_run_folder
 from quarry.sources.catalog import publish_table
@@ -260,3 +260,15 @@ def lineitem_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_folder(spark, "lineitem-by-month")
     lineitem.write_partitioned_by_ship_month(_tables(spark, folder), path)
     return lineitem.rows_per_ship_month(spark, path)
+
+
+# Models.
+
+def tip_amount_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the card-trip tip model on the cleaned trips; held-out metrics."""
+    return models.tip_amount_model(_cleaned(spark, folder))[1]
+
+
+def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the late-receipt model on the warehouse; held-out metrics."""
+    return models.late_delivery_model(_tables(spark, folder))[1]
