@@ -73,7 +73,7 @@ def load_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return fill_trip_defaults(parse_trip_fields(raw, keep), keep)
 
 
-def zero_trip(trips: DataFrame | None = None) -> Column:
+def zero_trip() -> Column:
     """True for trips whose total or distance is zero; NULL when unknown."""
     return (F.col("total_amount") == 0) | (F.col("trip_distance") == 0)
 

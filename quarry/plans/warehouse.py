@@ -22,7 +22,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import add_months, as_date, in_period
+from quarry.functions.dates import as_date, in_period
 from quarry.functions.decimals import dec, decimal_ratio, net_price
 
 
