@@ -53,7 +53,9 @@ def foreign_key_check(table: str, child: DataFrame, child_cols: list[str], paren
                       parent_cols: list[str]) -> DataFrame:
     """Child rows (all key parts non-NULL) without a parent row."""
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in child_cols])
-    parent_keys = parent.select(*[F.col(p).alias(f"parent_{i}") for i, p in enumerate(parent_cols)]).distinct()
+    # An anti-join ignores repeated parent keys, so the parent side needs no distinct (and
+    # no extra shuffle).
+    parent_keys = parent.select(*[F.col(p).alias(f"parent_{i}") for i, p in enumerate(parent_cols)])
     cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"parent_{i}") for i, c in enumerate(child_cols)])
     orphans = child.select(*child_cols).filter(complete).join(parent_keys, cond, "left_anti")
     return orphans.agg(F.count(F.lit(1)).alias("violations")).select(

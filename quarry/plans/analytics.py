@@ -33,9 +33,13 @@ def _lines_with_orders(t, *order_cols: str) -> DataFrame:
 def customer_revenue_rank(t, k: int = 100) -> DataFrame:
     """The ``k`` customer keys with the highest lifetime net revenue, with their number of
     distinct orders; ties by key."""
-    per_customer = (_lines_with_orders(t, "o_custkey")
-                    .groupBy("o_custkey")
-                    .agg(F.sum("net").alias("revenue"), F.count_distinct("o_orderkey").alias("orders")))
+    # Revenue per (customer, order) first, then per customer: the distinct-order count
+    # becomes a plain count and no row expansion is needed for the distinct aggregate.
+    per_order = (_lines_with_orders(t, "o_custkey")
+                 .groupBy("o_custkey", "o_orderkey").agg(F.sum("net").alias("order_revenue")))
+    per_customer = (per_order.groupBy("o_custkey")
+                    .agg(F.sum("order_revenue").cast("decimal(38,4)").alias("revenue"),
+                         F.count(F.lit(1)).alias("orders")))
     top = per_customer.orderBy(F.desc("revenue"), "o_custkey").limit(k)
     # The ranking window runs over the k rows left after the global top-k.
     w = Window.orderBy(F.desc("revenue"), "o_custkey")
