@@ -41,12 +41,14 @@ def parse_trip_time(c: Column) -> Column:
     """
     p = present(c)
     ok = p.rlike(TRIP_TIME_PATTERN)
+    # Once the pattern matched, one split yields month, day, year, hour and minute.
+    parts = F.split(p, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(p, TRIP_TIME_PATTERN, i).cast("int")
+        return parts.getItem(i).cast("int")
 
     built = F.try_make_timestamp_ntz(
-        years=part(3), months=part(1), days=part(2), hours=part(4), mins=part(5), secs=F.lit(0)
+        years=part(2), months=part(0), days=part(1), hours=part(3), mins=part(4), secs=F.lit(0)
     )
     return F.when(ok, built)
 
