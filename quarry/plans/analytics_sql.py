@@ -1,4 +1,4 @@
-"""Reference SQL for the exact warehouse analyses, written for DuckDB over the Parquet
+"""Expected-result SQL for the exact warehouse analyses, written for DuckDB over the Parquet
 tables registered as views under their file names. The tests compare each analysis with
 its SQL."""
 

@@ -42,7 +42,7 @@ def tip_training_rows(trips: DataFrame) -> DataFrame:
 
 
 def tip_amount_model(trips: DataFrame, max_iter: int = 20):
-    """Gradient-boosted trees predicting the tip of a card trip; returns the fitted pipeline
+    """Gradient-boosted trees predicting the tip of a card trip; returns the fitted model
     and a one-row metrics DataFrame (held-out RMSE and R2, and the RMSE of predicting the
     training mean)."""
     rows = tip_training_rows(trips)
@@ -93,7 +93,7 @@ def late_training_rows(t) -> DataFrame:
 
 
 def late_delivery_model(t, max_iter: int = 50):
-    """Logistic regression predicting a late receipt; returns the fitted pipeline and a
+    """Logistic regression predicting a late receipt; returns the fitted model and a
     one-row metrics DataFrame (held-out area under ROC, accuracy, and the accuracy of always
     predicting the majority class)."""
     rows = late_training_rows(t)

@@ -1,4 +1,4 @@
-"""Reference SQL for the validation reports, written for DuckDB over the Parquet tables
+"""Expected-result SQL for the validation reports, written for DuckDB over the Parquet tables
 registered as views under their file names."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL for the trip load, cleanup and trip reports, written for DuckDB over the
+"""Expected-result SQL for the trip load, cleanup and trip reports, written for DuckDB over the
 raw feed registered as the view ``taxi_trips_raw``.
 
 ``CLEANED_TRIPS_CTE`` restates the load rules independently of the Spark expressions:

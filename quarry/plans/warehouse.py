@@ -320,18 +320,25 @@ def promotion_effect(t, start: str = "1996-12-01") -> DataFrame:
 
 
 def _supplier_revenue(t, start: str) -> DataFrame:
-    return (t["lineitem"].filter(in_period(F.col("l_shipdate"), start, 3))
+    # The explicit non-NULL supplier filter (the column is never NULL) keeps this subplan
+    # identical wherever it is used, so Spark reuses its shuffle.
+    return (t["lineitem"].filter(in_period(F.col("l_shipdate"), start, 3) & F.col("l_suppkey").isNotNull())
             .groupBy(F.col("l_suppkey").alias("supplier_no"))
             .agg(F.sum(net_price()).alias("total_revenue")))
 
 
 def top_supplier(t, start: str = "1997-07-01") -> DataFrame:
     """Suppliers with the greatest shipped revenue in the quarter from ``start``, all of
-    them when tied."""
+    them when tied.
+
+    The greatest total is a one-row aggregate of the per-supplier totals, joined back on
+    equality (a broadcast equi-join, not a cross join); both sides share the per-supplier
+    aggregation, which Spark computes once and reuses.
+    """
     revenue = _supplier_revenue(t, start)
-    best = revenue.agg(F.max("total_revenue")).scalar()
+    best = F.broadcast(revenue.agg(F.max("total_revenue").alias("best_revenue")))
     return (
-        revenue.filter(F.col("total_revenue") == best)
+        revenue.join(best, F.col("total_revenue") == F.col("best_revenue"))
         .join(t["supplier"].select("s_suppkey", "s_name", "s_address", "s_phone"),
               F.col("supplier_no") == F.col("s_suppkey"))
         .select("s_suppkey", "s_name", "s_address", "s_phone", "total_revenue")

@@ -1,4 +1,4 @@
-"""Every query with reference SQL, on the small tables with NULLs, repeated rows and
+"""Every query with expected-result SQL, on the small tables with NULLs, repeated rows and
 repeated keys."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The warehouse reports against their reference SQL in DuckDB, on the sf0.01 tables."""
+"""The warehouse reports against their expected-result SQL in DuckDB, on the sf0.01 tables."""
 
 from __future__ import annotations
 
