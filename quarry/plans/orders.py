@@ -51,9 +51,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def init_order_store(spark: SparkSession, orders: DataFrame, base: str, table: str) -> OrderStore:
     """Create the store from a starting orders table (exact repeats collapsed) and publish it."""
     store = OrderStore(base, table)
-    if not _exists(spark, store.snapshot):
+    created = not _exists(spark, store.snapshot)
+    if created:
         orders.select(*ORDER_COLUMNS).distinct().write.parquet(store.snapshot)
-    if not table_exists(spark, table):
+    # A new store (re)publishes its snapshot, even over a table of the same name left by an
+    # earlier store; an existing store keeps its latest published version.
+    if created or not table_exists(spark, table):
         publish_table(spark.read.parquet(store.snapshot), table, f"{base}/versions", mode="overwrite")
     return store
 
