@@ -32,3 +32,32 @@ def in_period(c: Column, start: str | datetime.date, months: int) -> Column:
     begin = as_date(start)
     end = add_months(begin, months)
     return (c >= F.lit(begin)) & (c < F.lit(end))
+
+
+SHIP_YEAR, SHIP_MONTH = "ship_year", "ship_month"
+
+
+def shipdate_range(lines, lower: datetime.date | None = None, upper: datetime.date | None = None,
+                   lower_inclusive: bool = True, upper_inclusive: bool = False) -> Column:
+    """A bound on ``l_shipdate``. When ``lines`` is read from a copy partitioned by ship year
+    and month, the matching bound on those partition columns is added, so the scan opens
+    only the months in range."""
+    c = F.col("l_shipdate")
+    cond = F.lit(True)
+    if lower is not None:
+        cond = cond & ((c >= F.lit(lower)) if lower_inclusive else (c > F.lit(lower)))
+    if upper is not None:
+        cond = cond & ((c <= F.lit(upper)) if upper_inclusive else (c < F.lit(upper)))
+    if SHIP_YEAR in lines.columns and SHIP_MONTH in lines.columns:
+        month = F.col(SHIP_YEAR) * 100 + F.col(SHIP_MONTH)
+        if lower is not None:
+            cond = cond & (month >= lower.year * 100 + lower.month)
+        if upper is not None:
+            cond = cond & (month <= upper.year * 100 + upper.month)
+    return cond
+
+
+def ship_period(lines, start: str | datetime.date, months: int) -> Column:
+    """``start <= l_shipdate < start + months``, with partition pruning when available."""
+    begin = as_date(start)
+    return shipdate_range(lines, begin, add_months(begin, months))

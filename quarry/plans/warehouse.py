@@ -22,7 +22,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import as_date, in_period
+from quarry.functions.dates import as_date, in_period, ship_period, shipdate_range
 from quarry.functions.decimals import dec, decimal_ratio, net_price
 
 
@@ -45,9 +45,10 @@ def pricing_summary(t, days: int = 108) -> DataFrame:
     1998-12-01 minus ``days``."""
     cutoff = datetime.date(1998, 12, 1) - datetime.timedelta(days=days)
     net = net_price()
+    lines = t["lineitem"]
     return (
-        t["lineitem"]
-        .filter(F.col("l_shipdate") <= F.lit(cutoff))
+        lines
+        .filter(shipdate_range(lines, upper=cutoff, upper_inclusive=True))
         .groupBy("l_returnflag", "l_linestatus")
         .agg(
             F.sum("l_quantity").alias("sum_qty"),
@@ -93,7 +94,7 @@ def shipping_priority(t, segment: str = "AUTOMOBILE", date: str = "1995-03-13")
     orders = (t["orders"].filter(F.col("o_orderdate") < day)
               .select("o_orderkey", "o_custkey", "o_orderdate", "o_shippriority")
               .join(customers, F.col("o_custkey") == F.col("c_custkey")))
-    lines = (t["lineitem"].filter(F.col("l_shipdate") > day)
+    lines = (t["lineitem"].filter(shipdate_range(t["lineitem"], lower=as_date(date), lower_inclusive=False))
              .select("l_orderkey", net_price().alias("net")))
     return (
         lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
@@ -151,7 +152,7 @@ def revenue_change(t, start: str = "1994-01-01", discount: str | Decimal = "0.06
     step = Decimal("0.01")
     return (
         t["lineitem"]
-        .filter(in_period(F.col("l_shipdate"), start, 12)
+        .filter(ship_period(t["lineitem"], start, 12)
                 & F.col("l_discount").between(dec(d - step), dec(d + step))
                 & (F.col("l_quantity") < F.lit(quantity)))
         .agg(F.sum(F.col("l_extendedprice") * F.col("l_discount")).alias("revenue"))
@@ -170,7 +171,8 @@ def volume_shipping(t, nation_a: str = "JAPAN", nation_b: str = "INDIA") -> Data
             .join(pair.withColumnRenamed("n_nationkey", "cn_key").withColumnRenamed("n_name", "cust_nation"),
                   F.col("c_nationkey") == F.col("cn_key")))
     lines = (t["lineitem"]
-             .filter(F.col("l_shipdate").between(F.lit(datetime.date(1995, 1, 1)), F.lit(datetime.date(1996, 12, 31))))
+             .filter(shipdate_range(t["lineitem"], datetime.date(1995, 1, 1), datetime.date(1996, 12, 31),
+                                    upper_inclusive=True))
              .select("l_orderkey", "l_suppkey", F.year("l_shipdate").alias("l_year"), net_price().alias("volume")))
     orders = t["orders"].select("o_orderkey", "o_custkey").join(cust, F.col("o_custkey") == F.col("c_custkey"))
     return (
@@ -308,7 +310,7 @@ def customer_distribution(t, words: tuple[str, str] = ("pending", "deposits")) -
 
 def promotion_effect(t, start: str = "1996-12-01") -> DataFrame:
     """Percentage of one month's shipped revenue that came from promotional parts."""
-    lines = (t["lineitem"].filter(in_period(F.col("l_shipdate"), start, 1))
+    lines = (t["lineitem"].filter(ship_period(t["lineitem"], start, 1))
              .select("l_partkey", net_price().alias("net")))
     parts = t["part"].select("p_partkey", "p_type")
     promo = F.sum(F.when(F.col("p_type").startswith("PROMO"), F.col("net")).otherwise(F.lit(Decimal("0"))))
@@ -322,7 +324,7 @@ def promotion_effect(t, start: str = "1996-12-01") -> DataFrame:
 def _supplier_revenue(t, start: str) -> DataFrame:
     # The explicit non-NULL supplier filter (the column is never NULL) keeps this subplan
     # identical wherever it is used, so Spark reuses its shuffle.
-    return (t["lineitem"].filter(in_period(F.col("l_shipdate"), start, 3) & F.col("l_suppkey").isNotNull())
+    return (t["lineitem"].filter(ship_period(t["lineitem"], start, 3) & F.col("l_suppkey").isNotNull())
             .groupBy(F.col("l_suppkey").alias("supplier_no"))
             .agg(F.sum(net_price()).alias("total_revenue")))
 
@@ -443,7 +445,7 @@ def excess_stock(t, name_prefix: str = "green", start: str = "1993-01-01", natio
     suppliers = (t["supplier"].select("s_suppkey", "s_name", "s_address", "s_nationkey")
                  .join(_nation(t, nation), F.col("s_nationkey") == F.col("n_nationkey"), "left_semi"))
     supplier_keys = suppliers.select(F.col("s_suppkey").alias("key_suppkey"))
-    shipped = (t["lineitem"].filter(in_period(F.col("l_shipdate"), start, 12))
+    shipped = (t["lineitem"].filter(ship_period(t["lineitem"], start, 12))
                .select("l_partkey", "l_suppkey", "l_quantity")
                .join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
                .join(supplier_keys, F.col("l_suppkey") == F.col("key_suppkey"), "left_semi")

@@ -57,3 +57,27 @@ def test_partitioned_write_round_trip_and_rerun(spark, folder, tmp_path):
     assert counts.agg(F.sum("rows")).first()[0] == t["lineitem"].count()
     pruned = spark.read.parquet(path).filter("ship_year = 1995 AND ship_month = 3")
     assert "PartitionFilters: [isnotnull(ship_year" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+SHIP_BOUNDED = ["q01_pricing_summary", "q03_shipping_priority", "q06_revenue_change", "q07_volume_shipping",
+                "q14_promotion_effect", "q15_top_supplier", "q20_excess_stock"]
+
+
+def test_reports_prune_ship_month_partitions(spark, folder, tmp_path):
+    from quarry.plans import warehouse
+    from quarry.sources.tables import Tables
+
+    t = TableFolder(spark, folder)
+    path = str(tmp_path / "by_month_reports")
+    write_partitioned_by_ship_month(t, path)
+    frames = {name: t[name] for name in ("wh_region", "wh_nation", "wh_part", "wh_supplier", "partsupp",
+                                         "wh_customer", "wh_orders")}
+    frames["wh_lineitem"] = spark.read.parquet(path)
+    partitioned = Tables(frames)
+    reports = dict(warehouse.REPORTS)
+    for name in SHIP_BOUNDED:
+        plain = reports[name](t)
+        pruned = reports[name](partitioned)
+        assert_same_rows(pruned.collect(), plain.collect())
+        plan = pruned._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(ship_year" in plan or "PartitionFilters: [(" in plan, name
