@@ -1,16 +1,20 @@
 """The published orders table, kept current from the order change feed.
 
-A store below ``base`` holds three things:
+A store below ``base`` holds:
 
 * ``snapshot`` - the orders table the feed starts from, written once;
 * ``changelog`` - every distinct change applied so far (the record of applied change ids);
-* the catalog table ``table`` - the current orders, one immutable folder per version.
+* the catalog table ``table`` - the current orders.
 
-:func:`merge_order_changes` skips change ids already in the log, recomputes only the order
-keys the new changes touch (from the snapshot and the key's full change history, so late
-changes take effect in ``(changed_at, change_id)`` order), and publishes a new version
-before recording the changes. A crash at any point leaves either the old version or a
-version that a rerun reproduces exactly: no change is lost or applied twice.
+Everything is partitioned into ``buckets`` by a hash of the order key. A merge touches only
+the buckets of the keys it changes: it skips change ids already in the log, recomputes the
+touched keys from the snapshot and their full change history (so late changes take effect
+in ``(changed_at, change_id)`` order), writes the touched buckets to a fresh folder, and then
+points those table partitions at it, one catalog change per bucket. Untouched buckets are
+neither read nor rewritten, so a small batch costs a small fraction of a large table.
+
+A crash at any point leaves each bucket at its old or its new content, and a rerun
+reproduces the same new content: no change is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -19,18 +23,26 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators.upsert import KEY, ORDER_COLUMNS, apply_changes, distinct_changes
-from quarry.sources.catalog import publish_table, table_exists, table_location
+from quarry.schemas import warehouse_schema
+from quarry.sources.catalog import create_namespace, table_exists
 
 CHANGE_FIELDS = ["change_id", "o_orderkey", "op", "changed_at", "o_custkey", "o_orderstatus",
                  "o_totalprice", "o_orderdate", "o_orderpriority", "o_comment"]
+BUCKET = "o_bucket"
+
+
+def order_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets)).cast("int")
 
 
 @dataclass(frozen=True)
 class OrderStore:
     base: str
     table: str
+    buckets: int = 64
 
     @property
     def snapshot(self) -> str:
@@ -41,61 +53,106 @@ class OrderStore:
         return f"{self.base}/changelog"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _bucket_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """Bucket number -> folder of the bucket folders written below ``path``."""
+    fs, p = _fs(spark, path)
+    found = {}
+    if fs.exists(p):
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BUCKET}="):
+                found[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return found
+
+
+def _typed_orders(orders: DataFrame) -> DataFrame:
+    return orders.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in warehouse_schema("orders").fields])
+
+
+def _table_ddl() -> str:
+    cols = [f"{f.name} {f.dataType.simpleString()}" for f in warehouse_schema("orders").fields]
+    return ", ".join(cols + [f"{BUCKET} int"])
+
 
+def init_order_store(spark: SparkSession, orders: DataFrame, base: str, table: str, buckets: int = 64) -> OrderStore:
+    """Create the store from a starting orders table (exact repeats collapsed) and publish it.
 
-def init_order_store(spark: SparkSession, orders: DataFrame, base: str, table: str) -> OrderStore:
-    """Create the store from a starting orders table (exact repeats collapsed) and publish it."""
-    store = OrderStore(base, table)
+    A new store publishes its snapshot, even over a table of the same name left by an
+    earlier store; reopening an existing store keeps its latest published state.
+    """
+    store = OrderStore(base, table, buckets)
     created = not _exists(spark, store.snapshot)
     if created:
-        orders.select(*ORDER_COLUMNS).distinct().write.parquet(store.snapshot)
-    # A new store (re)publishes its snapshot, even over a table of the same name left by an
-    # earlier store; an existing store keeps its latest published version.
+        (_typed_orders(orders).distinct().withColumn(BUCKET, order_bucket(buckets))
+         .write.partitionBy(BUCKET).parquet(store.snapshot))
     if created or not table_exists(spark, table):
-        publish_table(spark.read.parquet(store.snapshot), table, f"{base}/versions", mode="overwrite")
+        create_namespace(spark, table)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({_table_ddl()}) USING parquet PARTITIONED BY ({BUCKET}) "
+                  f"LOCATION '{store.snapshot}'")
+        spark.sql(f"MSCK REPAIR TABLE {table}")
     return store
 
 
 def _changelog(spark: SparkSession, store: OrderStore, like: DataFrame) -> DataFrame:
     if _exists(spark, store.changelog):
         return spark.read.parquet(store.changelog)
-    return spark.createDataFrame([], like.select(*CHANGE_FIELDS).schema)
+    return spark.createDataFrame([], like.select(*CHANGE_FIELDS).withColumn(BUCKET, F.lit(0)).schema)
+
+
+def current_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
+    """The published orders. The table is refreshed first: a stream publishes from its own
+    session, and this session may still hold the previous partition listing."""
+    spark.catalog.refreshTable(store.table)
+    return spark.table(store.table).select(*ORDER_COLUMNS)
 
 
 def merge_order_changes(spark: SparkSession, store: OrderStore, changes: DataFrame) -> DataFrame:
-    """Apply the changes not applied before and publish the new orders table; returns it.
+    """Apply the changes not applied before and publish the touched buckets; returns the
+    published orders.
 
     The new changes are written to a staging folder first: that fixes them (the change log
     grows later in this function) and cuts the lineage of a long-running stream.
     """
+    candidates = distinct_changes(changes.select(*CHANGE_FIELDS)).withColumn(BUCKET, order_bucket(store.buckets))
     log = _changelog(spark, store, changes)
     staged = f"{store.base}/incoming/stage-{uuid.uuid4().hex[:12]}"
-    (distinct_changes(changes.select(*CHANGE_FIELDS))
-     .join(log.select("change_id"), "change_id", "left_anti")
+    # A redelivered change has the same order key, hence the same bucket: only those log
+    # partitions are read to skip it.
+    (candidates.join(log.select("change_id", BUCKET), ["change_id", BUCKET], "left_anti")
      .write.parquet(staged))
     fresh = spark.read.parquet(staged)
-    if fresh.isEmpty():
+    # At most one value per bucket reaches the driver: the list of buckets to rewrite.
+    buckets = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
+    if not buckets:
         return current_orders(spark, store)
+    in_buckets = F.col(BUCKET).isin(buckets)
     touched = fresh.select(KEY).distinct()
-    history = log.join(touched, KEY, "left_semi").unionByName(fresh)
-    snapshot = spark.read.parquet(store.snapshot)
-    current = spark.read.parquet(table_location(spark, store.table))
-    recomputed = apply_changes(snapshot.join(touched, KEY, "left_semi"), history)
-    untouched = current.join(touched, KEY, "left_anti")
-    publish_table(untouched.unionByName(recomputed), store.table, f"{store.base}/versions", mode="overwrite")
-    fresh.write.mode("append").parquet(store.changelog)
-    return current_orders(spark, store)
-
-
-def current_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
-    """The published orders. The table is refreshed first: a stream publishes new versions
-    from its own session, and this session may still hold the previous file listing."""
+    history = (log.filter(in_buckets).join(touched, KEY, "left_semi").unionByName(fresh)).drop(BUCKET)
+    snapshot = spark.read.parquet(store.snapshot).filter(in_buckets).join(touched, KEY, "left_semi")
     spark.catalog.refreshTable(store.table)
-    return spark.table(store.table).select(*ORDER_COLUMNS)
-
-
+    current = spark.table(store.table).filter(in_buckets)
+    recomputed = apply_changes(snapshot.select(*ORDER_COLUMNS), history).withColumn(BUCKET, order_bucket(store.buckets))
+    untouched = current.join(touched, KEY, "left_anti").select(*ORDER_COLUMNS, BUCKET)
+    version = f"{store.base}/versions/v-{uuid.uuid4().hex[:12]}"
+    untouched.unionByName(recomputed).write.partitionBy(BUCKET).parquet(version)
+    written = _bucket_folders(spark, version)
+    for b in buckets:
+        if b in written:
+            spark.sql(f"ALTER TABLE {store.table} ADD IF NOT EXISTS PARTITION ({BUCKET}={b}) LOCATION '{written[b]}'")
+            spark.sql(f"ALTER TABLE {store.table} PARTITION ({BUCKET}={b}) SET LOCATION '{written[b]}'")
+        else:
+            spark.sql(f"ALTER TABLE {store.table} DROP IF EXISTS PARTITION ({BUCKET}={b})")
+    fresh.write.mode("append").partitionBy(BUCKET).parquet(store.changelog)
+    return current_orders(spark, store)

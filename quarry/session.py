@@ -59,6 +59,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ensure_shared_folder(spark: SparkSession, fallback: str) -> str:
+    """The shared folder, set to ``fallback`` only when the session names none (local runs
+    and tests)."""
+    try:
+        return shared_folder(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return shared_folder(spark)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/quarry/{purpose}-{uuid.uuid4().hex[:12]}"

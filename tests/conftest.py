@@ -13,7 +13,7 @@ import tempfile
 import duckdb
 import pytest
 
-from quarry.session import build_session
+from quarry.session import build_session, ensure_shared_folder
 
 
 def data_root() -> str:
@@ -29,9 +29,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="quarry-tests-")
     session = build_session(
         master="local[4]", app_name="quarry-tests", shuffle_partitions=4,
-        extra_conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-                    "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
+        extra_conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
     )
+    ensure_shared_folder(session, os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
