@@ -224,6 +224,11 @@ def driver_count_approx(spark: SparkSession, folder: str) -> DataFrame:
     return trips.driver_count_approx(_cleaned(spark, folder))
 
 
+def payment_daily_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup day and payment type: trips, takings, tips and share of the day's trips."""
+    return trips.payment_daily_mix(_cleaned(spark, folder))
+
+
 # Warehouse validation and analyses.
 
 def warehouse_integrity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,7 @@ def order_bucket(buckets: int) -> F.Column:
 class OrderStore:
     base: str
     table: str
-    buckets: int = 64
+    buckets: int = 16
 
     @property
     def snapshot(self) -> str:
@@ -85,7 +85,7 @@ def _table_ddl() -> str:
     return ", ".join(cols + [f"{BUCKET} int"])
 
 
-def init_order_store(spark: SparkSession, orders: DataFrame, base: str, table: str, buckets: int = 64) -> OrderStore:
+def init_order_store(spark: SparkSession, orders: DataFrame, base: str, table: str, buckets: int = 16) -> OrderStore:
     """Create the store from a starting orders table (exact repeats collapsed) and publish it.
 
     A new store publishes its snapshot, even over a table of the same name left by an
@@ -148,11 +148,13 @@ def merge_order_changes(spark: SparkSession, store: OrderStore, changes: DataFra
     version = f"{store.base}/versions/v-{uuid.uuid4().hex[:12]}"
     untouched.unionByName(recomputed).write.partitionBy(BUCKET).parquet(version)
     written = _bucket_folders(spark, version)
+    existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {store.table}").collect()}
     for b in buckets:
-        if b in written:
-            spark.sql(f"ALTER TABLE {store.table} ADD IF NOT EXISTS PARTITION ({BUCKET}={b}) LOCATION '{written[b]}'")
+        if b in written and b in existing:
             spark.sql(f"ALTER TABLE {store.table} PARTITION ({BUCKET}={b}) SET LOCATION '{written[b]}'")
-        else:
-            spark.sql(f"ALTER TABLE {store.table} DROP IF EXISTS PARTITION ({BUCKET}={b})")
+        elif b in written:
+            spark.sql(f"ALTER TABLE {store.table} ADD PARTITION ({BUCKET}={b}) LOCATION '{written[b]}'")
+        elif b in existing:
+            spark.sql(f"ALTER TABLE {store.table} DROP PARTITION ({BUCKET}={b})")
     fresh.write.mode("append").partitionBy(BUCKET).parquet(store.changelog)
     return current_orders(spark, store)

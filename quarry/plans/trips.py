@@ -7,9 +7,10 @@ that holds a large share of trips is combined on each executor before the shuffl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.decimals import count_ratio
 from quarry.operators.topk import top_k_per_group
 
 
@@ -106,3 +107,20 @@ __all__ = [
     "driver_daily_summary", "top_drivers_per_day", "medallion_driver_counts",
     "fare_quantiles", "driver_count_approx",
 ]
+
+
+def payment_daily_mix(trips: DataFrame) -> DataFrame:
+    """Per pickup day and payment type: trips, takings and tips, and the type's share of the
+    day's trips (rounded half up to 6 places).
+
+    The share divides by the day's total, taken from a window over the already aggregated
+    rows of one day (one row per payment type), never over the trips themselves.
+    """
+    daily = (trips.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "payment_type")
+             .agg(F.count(F.lit(1)).alias("trips"),
+                  F.sum("total_amount").alias("total_amount"),
+                  F.sum("tip_amount").alias("tip_amount")))
+    day_total = F.sum("trips").over(Window.partitionBy("pickup_date"))
+    return (daily.withColumn("day_trips", day_total)
+            .select("pickup_date", "payment_type", "trips", "total_amount", "tip_amount",
+                    count_ratio("trips", "day_trips").alias("trip_share")))

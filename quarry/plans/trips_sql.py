@@ -107,3 +107,10 @@ TOP_DRIVERS_PER_DAY_SQL = CLEANED_TRIPS_CTE + (
 
 MEDALLION_DRIVER_COUNTS_SQL = CLEANED_TRIPS_CTE + (
     "SELECT medallion, count(DISTINCT hack_license) AS drivers, count(*) AS rides FROM cleaned GROUP BY medallion")
+
+PAYMENT_DAILY_MIX_SQL = CLEANED_TRIPS_CTE + (
+    "SELECT pickup_date, payment_type, trips, total_amount, tip_amount, "
+    f"{half_up('trips', 'sum(trips) OVER (PARTITION BY pickup_date)')} AS trip_share FROM ("
+    " SELECT CAST(pickup_datetime AS DATE) AS pickup_date, payment_type, count(*) AS trips,"
+    " CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_amount, CAST(sum(tip_amount) AS DECIMAL(20,2)) AS tip_amount"
+    " FROM cleaned GROUP BY 1, 2) daily")

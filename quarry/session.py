@@ -49,24 +49,28 @@ def shared_folder(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory). Jobs that
     cut lineage, keep streaming checkpoints or stage tables write below it, so every executor
-    and a restarted driver can reach the data.
+    and a restarted driver can reach the data. Without one, a scratch folder inside the
+    session's table warehouse (``spark.sql.warehouse.dir``, shared storage for managed
+    tables) is used.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            folder = f"{warehouse.rstrip('/')}/_quarry_scratch"
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return folder.rstrip("/")
 
 
 def ensure_shared_folder(spark: SparkSession, fallback: str) -> str:
-    """The shared folder, set to ``fallback`` only when the session names none (local runs
-    and tests)."""
-    try:
-        return shared_folder(spark)
-    except RuntimeError:
+    """The checkpoint folder, set to ``fallback`` only when the session names none (local
+    runs and tests)."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(fallback)
-        return shared_folder(spark)
+    return shared_folder(spark)
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:

@@ -94,6 +94,7 @@ REPORTS = [
     (trips.driver_daily_summary, trips_sql.DRIVER_DAILY_SUMMARY_SQL),
     (trips.top_drivers_per_day, trips_sql.TOP_DRIVERS_PER_DAY_SQL),
     (trips.medallion_driver_counts, trips_sql.MEDALLION_DRIVER_COUNTS_SQL),
+    (trips.payment_daily_mix, trips_sql.PAYMENT_DAILY_MIX_SQL),
 ]
 
 
