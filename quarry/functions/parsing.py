@@ -33,34 +33,41 @@ def present(c: Column) -> Column:
     return F.when(~is_missing(c), c)
 
 
-def parse_trip_time(c: Column) -> Column:
-    """Parse month/day/year hour:minute into a wall-clock ``timestamp_ntz``.
+def trip_time_parts(c: Column, tokens_removed: bool = False) -> Column:
+    """Month, day, year, hour and minute of a month/day/year hour:minute field as an array
+    of text, or NULL when the field does not have that shape."""
+    p = c if tokens_removed else present(c)
+    return F.when(p.rlike(TRIP_TIME_PATTERN), F.split(p, "[/ :]"))
 
-    Any other text, an impossible date or time, or a missing field gives NULL. Building
-    the value from its parts keeps it free of session time zones and daylight-saving gaps.
-    """
-    p = present(c)
-    ok = p.rlike(TRIP_TIME_PATTERN)
-    # Once the pattern matched, one split yields month, day, year, hour and minute.
-    parts = F.split(p, "[/ :]")
 
+def trip_time_from_parts(parts: Column) -> Column:
+    """The wall-clock ``timestamp_ntz`` of :func:`trip_time_parts`; NULL for an impossible
+    date or time."""
     def part(i: int) -> Column:
         return parts.getItem(i).cast("int")
 
-    built = F.try_make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         years=part(2), months=part(0), days=part(1), hours=part(3), mins=part(4), secs=F.lit(0)
     )
-    return F.when(ok, built)
 
 
-def parse_plain_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:
+def parse_trip_time(c: Column) -> Column:
+    """Parse month/day/year hour:minute into a wall-clock ``timestamp_ntz``.
+
+    Any other text, an impossible date or time, or a missing field gives NULL. Building
+    the value from its parts keeps it free of session time zones and daylight-saving gaps.
+    """
+    return trip_time_from_parts(trip_time_parts(c))
+
+
+def parse_plain_decimal(c: Column, precision: int = 10, scale: int = 2, tokens_removed: bool = False) -> Column:
     """Parse a plain decimal number and round it half away from zero to ``scale`` places.
 
     Junk text, missing tokens and values too large for ``decimal(precision, scale)`` give
     NULL. Digits beyond ``scale + 1`` decimals are cut off before rounding, which does not
     change a half-away-from-zero result and keeps the cast exact for long fractions.
     """
-    p = present(c)
+    p = c if tokens_removed else present(c)
     ok = p.rlike(PLAIN_NUMBER_PATTERN)
     keep = scale + 1
     cut = F.regexp_replace(p, rf"^([+-]?\d*\.\d{{{keep}}})\d+$", "$1")
@@ -69,8 +76,8 @@ def parse_plain_decimal(c: Column, precision: int = 10, scale: int = 2) -> Colum
     return F.when(ok, rounded.try_cast(f"decimal({precision},{scale})"))
 
 
-def parse_whole_number(c: Column, max_digits: int = 8) -> Column:
+def parse_whole_number(c: Column, max_digits: int = 8, tokens_removed: bool = False) -> Column:
     """Parse a plain decimal number rounded half away from zero to a whole ``int``; NULL when
     junk or with more than ``max_digits`` digits before the point."""
-    value = parse_plain_decimal(c, precision=max_digits + 2, scale=2)
+    value = parse_plain_decimal(c, precision=max_digits + 2, scale=2, tokens_removed=tokens_removed)
     return F.round(value, 0).cast("int")
