@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import is_missing
-from quarry.operators.cleaning import DECIMAL_COLUMNS, TIME_COLUMNS, parsed_field
+from quarry.operators.cleaning import DECIMAL_COLUMNS, TIME_COLUMNS, parse_trip_fields
 from quarry.operators.integrity import column_checks
 from quarry.schemas import TRIP_NAMES, TRIP_WIDTHS
 
@@ -22,13 +22,24 @@ def trip_column_check(trips: DataFrame) -> DataFrame:
 
 def trip_load_quality(raw: DataFrame) -> DataFrame:
     """Per raw column: missing values, present values that fail the column's parse rule,
-    and values the load replaces with a fixed default. One pass over the feed."""
-    aggs = []
+    and values the load replaces with a fixed default. One pass over the feed.
+
+    The per-value flags are computed once in a projection (the typed values come from the
+    same staged parse the load uses) and then counted in a single aggregate.
+    """
+    flags = []
+    typed = parse_trip_fields(raw.select(*TRIP_NAMES, *[F.col(n).alias(f"{n}__raw") for n in TRIP_NAMES]),
+                              keep=tuple(f"{n}__raw" for n in TRIP_NAMES))
     for name in TRIP_NAMES:
-        c = F.col(name)
-        missing = is_missing(c)
+        raw_value = F.col(f"{name}__raw")
+        missing = is_missing(raw_value)
         parseable = name in TIME_COLUMNS or name in DECIMAL_COLUMNS or name == "trip_time_in_secs"
-        invalid = (~missing & parsed_field(name, c).isNull()) if parseable else F.lit(False)
+        invalid = (~missing & F.col(name).isNull()) if parseable else F.lit(False)
+        flags += [missing.alias(f"{name}__missing"), invalid.alias(f"{name}__invalid")]
+    flagged = typed.select(*flags)
+    aggs = []
+    for name in TRIP_NAMES:
+        missing, invalid = F.col(f"{name}__missing"), F.col(f"{name}__invalid")
         if name in DEFAULTED_WHEN_MISSING:
             defaulted = missing
         elif name in DEFAULTED_WHEN_MISSING_OR_INVALID:
@@ -38,7 +49,7 @@ def trip_load_quality(raw: DataFrame) -> DataFrame:
         aggs += [F.count_if(missing).alias(f"{name}__missing"),
                  F.count_if(invalid).alias(f"{name}__invalid"),
                  F.count_if(defaulted).alias(f"{name}__defaulted")]
-    wide = raw.agg(*aggs)
+    wide = flagged.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(n).alias("column_name"),
                               F.col(f"{n}__missing").alias("missing"),
                               F.col(f"{n}__invalid").alias("invalid"),
