@@ -70,14 +70,14 @@ def quarantine_lineitem(spark: SparkSession, t, base: str, namespace: str = "war
     quarantine table.
     """
     staged = f"{base}/lineitem-split"
+    labelled = label_lineitem(t)
     outcome = F.when(F.col("reason").isNull(), F.lit("published")).otherwise(F.lit("quarantined"))
-    (label_lineitem(t).withColumn("outcome", outcome)
-     .write.mode("errorifexists").partitionBy("outcome").parquet(staged))
+    labelled.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(staged)
     create_namespace(spark, f"{namespace}.lineitem")
     published = f"{staged}/outcome=published"
     quarantined = f"{staged}/outcome=quarantined"
     for path in (published, quarantined):
-        _ensure_folder(spark, path, label_lineitem(t).schema)
+        _ensure_folder(spark, path, labelled.schema)
     point_table(spark, f"{namespace}.lineitem", published)
     point_table(spark, f"{namespace}.lineitem_quarantine", quarantined)
     return spark.table(f"{namespace}.lineitem_quarantine").select(*LINEITEM_COLUMNS, "reason")

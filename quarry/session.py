@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and partition counts from
-# runtime sizes, splits skewed join partitions, and broadcasts only sides measured below
-# the threshold. They are defaults; a cluster's own configuration wins when already set.
+# SQL settings the jobs are tuned for: adaptive execution re-plans joins and partition
+# counts from runtime sizes, splits skewed join partitions, and broadcasts only sides
+# measured below the threshold. Each is applied only where the launcher's configuration
+# (spark-defaults, --conf) does not already set it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,7 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -30,18 +29,24 @@ def build_session(master: str | None = None, app_name: str = "quarry",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a SparkSession with the recommended settings.
 
-    ``master`` is left to the launcher when None, as on a cluster.
+    ``master`` is left to the launcher when None, as on a cluster. ``extra_conf`` and
+    ``shuffle_partitions`` always apply; the web UI is off unless ``extra_conf`` turns it on.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = dict(RECOMMENDED_CONF)
+    conf = {"spark.ui.enabled": "false"}
+    conf.update(extra_conf or {})
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    launcher = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if key not in conf and not launcher.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,7 +90,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
