@@ -51,14 +51,21 @@ def primary_key_check(table: str, df: DataFrame, key: list[str]) -> DataFrame:
 
 def foreign_key_check(table: str, child: DataFrame, child_cols: list[str], parent: DataFrame,
                       parent_cols: list[str]) -> DataFrame:
-    """Child rows (all key parts non-NULL) without a parent row."""
+    """Child rows (all key parts non-NULL) without a parent row.
+
+    Child keys are first counted per key value: rows sharing a key (the lines of one order)
+    are combined on each executor before the shuffle, and the anti-join then runs on the
+    already hash-partitioned counts.
+    """
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in child_cols])
     # An anti-join ignores repeated parent keys, so the parent side needs no distinct (and
     # no extra shuffle).
     parent_keys = parent.select(*[F.col(p).alias(f"parent_{i}") for i, p in enumerate(parent_cols)])
     cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"parent_{i}") for i, c in enumerate(child_cols)])
-    orphans = child.select(*child_cols).filter(complete).join(parent_keys, cond, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+    child_keys = (child.select(*child_cols).filter(complete)
+                  .groupBy(*child_cols).agg(F.count(F.lit(1)).alias("child_rows")))
+    orphans = child_keys.join(parent_keys, cond, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("fk_" + "_".join(child_cols)).alias("constraint_name"),
         "violations")
 
