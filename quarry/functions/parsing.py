@@ -77,7 +77,6 @@ def parse_plain_decimal(c: Column, precision: int = 10, scale: int = 2, tokens_r
 
 
 def parse_whole_number(c: Column, max_digits: int = 8, tokens_removed: bool = False) -> Column:
-    """Parse a plain decimal number rounded half away from zero to a whole ``int``; NULL when
-    junk or with more than ``max_digits`` digits before the point."""
-    value = parse_plain_decimal(c, precision=max_digits + 2, scale=2, tokens_removed=tokens_removed)
-    return F.round(value, 0).cast("int")
+    """Parse a plain decimal number rounded half away from zero to a whole ``int`` (in one
+    rounding step); NULL when junk or with more than ``max_digits`` digits."""
+    return parse_plain_decimal(c, precision=max_digits, scale=0, tokens_removed=tokens_removed).cast("int")

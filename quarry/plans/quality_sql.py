@@ -59,7 +59,9 @@ def _quality_sql() -> str:
         missing = f"({present_sql(c)}) IS NULL"
         if c in ("pickup_datetime", "dropoff_datetime"):
             invalid = f"(NOT {missing} AND ({time_sql(c)}) IS NULL)"
-        elif c == "trip_time_in_secs" or c in ("trip_distance", "fare_amount", "surcharge", "mta_tax",
+        elif c == "trip_time_in_secs":
+            invalid = f"(NOT {missing} AND ({number_sql(c, 8, 0)}) IS NULL)"
+        elif c in ("trip_distance", "fare_amount", "surcharge", "mta_tax",
                                                  "tip_amount", "tolls_amount", "total_amount"):
             invalid = f"(NOT {missing} AND ({number_sql(c)}) IS NULL)"
         else:

@@ -30,11 +30,11 @@ def time_sql(c: str) -> str:
             f"THEN CAST({day} AS TIMESTAMP) + to_minutes({part(4)} * 60 + {part(5)}) END")
 
 
-def number_sql(c: str, precision: int = 10) -> str:
+def number_sql(c: str, precision: int = 10, scale: int = 2) -> str:
     ok = f"regexp_full_match({c}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)')"
-    cut = f"regexp_replace({c}, '^([+-]?\\d*\\.\\d{{3}})\\d+$', '\\1')"
+    cut = f"regexp_replace({c}, '^([+-]?\\d*\\.\\d{{{scale + 1}}})\\d+$', '\\1')"
     return (f"CASE WHEN ({present_sql(c)}) IS NOT NULL AND {ok} "
-            f"THEN TRY_CAST(round(TRY_CAST({cut} AS DECIMAL(38,3)), 2) AS DECIMAL({precision},2)) END")
+            f"THEN TRY_CAST(round(TRY_CAST({cut} AS DECIMAL(38,{scale + 1})), {scale}) AS DECIMAL({precision},{scale})) END")
 
 
 def _loaded_columns() -> str:
@@ -43,7 +43,7 @@ def _loaded_columns() -> str:
         f"coalesce({present_sql('hack_license')}, 'UNKNOWN') AS hack_license",
         f"coalesce({time_sql('pickup_datetime')}, TIMESTAMP '2013-01-01 12:02:00') AS pickup_datetime",
         f"coalesce({time_sql('dropoff_datetime')}, TIMESTAMP '2013-01-01 12:02:00') AS dropoff_datetime",
-        f"CAST(round({number_sql('trip_time_in_secs')}, 0) AS INTEGER) AS trip_time_in_secs",
+        f"CAST({number_sql('trip_time_in_secs', 8, 0)} AS INTEGER) AS trip_time_in_secs",
         f"coalesce({number_sql('trip_distance')}, 0) AS trip_distance",
         f"{present_sql('pickup_longitude')} AS pickup_longitude",
         f"{present_sql('pickup_latitude')} AS pickup_latitude",

@@ -11,20 +11,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import MISSING_TOKENS, parse_plain_decimal, parse_trip_time
+from quarry.functions.parsing import MISSING_TOKENS, parse_plain_decimal, parse_trip_time, parse_whole_number
 from quarry.plans import analytics, warehouse
 from quarry.sources.tables import TableFolder, Tables
 from tests.helpers import assert_same_rows
 
 
-def expected_decimal(text):
+def expected_decimal(text, places=2, int_digits=8):
     if text is None or text in MISSING_TOKENS or not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", text):
         return None
     try:
-        value = Decimal(text).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        value = Decimal(text).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
     except InvalidOperation:
         return None
-    return value if abs(value) < Decimal("100000000") else None
+    return value if abs(value) < Decimal(10) ** int_digits else None
 
 
 def expected_time(text):
@@ -63,6 +63,16 @@ def test_plain_decimal_matches_rule(spark, values):
     assert got == [expected_decimal(v) for v in values]
 
 
+@settings(max_examples=25, deadline=None)
+@given(values=st.lists(st.one_of(st.none(), numbers, st.sampled_from(["0.495", "-0.5", "99999999.5", "12.4999"])),
+                       min_size=1, max_size=40))
+def test_whole_number_rounds_once(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(parse_whole_number(F.col("s"))).collect()]
+    expected = [expected_decimal(v, places=0) for v in values]
+    assert got == [None if e is None else int(e) for e in expected]
+
+
 @settings(max_examples=25, deadline=None)
 @given(values=st.lists(st.one_of(st.none(), times), min_size=1, max_size=40))
 def test_trip_time_matches_rule(spark, values):
