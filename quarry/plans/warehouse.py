@@ -219,7 +219,10 @@ def product_profit(t, name_part: str = "dim") -> DataFrame:
     parts = t["part"].filter(F.col("p_name").contains(name_part)).select("p_partkey")
     lines = (t["lineitem"].select("l_orderkey", "l_partkey", "l_suppkey", "l_quantity", net_price().alias("net"))
              .join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi"))
-    offers = t["partsupp"].select("ps_partkey", "ps_suppkey", "ps_supplycost")
+    # partsupp is cut to the matching parts too, so neither large input of the composite-key
+    # join carries rows that cannot match.
+    offers = (t["partsupp"].select("ps_partkey", "ps_suppkey", "ps_supplycost")
+              .join(parts, F.col("ps_partkey") == F.col("p_partkey"), "left_semi"))
     nations = F.broadcast(t["nation"].select("n_nationkey", F.col("n_name").alias("nation")))
     suppliers = t["supplier"].select("s_suppkey", "s_nationkey").join(nations, F.col("s_nationkey") == F.col("n_nationkey"))
     orders = t["orders"].select("o_orderkey", F.year("o_orderdate").alias("o_year"))
