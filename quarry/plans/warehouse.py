@@ -505,13 +505,12 @@ def sales_opportunity(t, codes: tuple[str, ...] = ("20", "40", "22", "30", "39",
     customers = (t["customer"].select(F.substring("c_phone", 1, 2).alias("cntrycode"), "c_custkey", "c_acctbal")
                  .filter(F.col("cntrycode").isin(list(codes))))
     positive = customers.filter(F.col("c_acctbal") > dec("0.00"))
-    # Compare with the exact mean: balance * n > sum, never a rounded average. Spark merges
-    # the two scalar subqueries into one aggregate.
-    total = positive.agg(F.sum("c_acctbal")).scalar()
-    count = positive.agg(F.count(F.lit(1))).scalar()
+    # Compare with the exact mean: balance * n > sum, never a rounded average. Sum and count
+    # come from one scalar subquery (one aggregate over the customers).
+    stats = positive.agg(F.struct(F.sum("c_acctbal").alias("total"), F.count(F.lit(1)).alias("n"))).scalar()
     orders = t["orders"].select("o_custkey")
     return (
-        customers.filter(F.col("c_acctbal") * count > total)
+        customers.filter(F.col("c_acctbal") * stats.getField("n") > stats.getField("total"))
         .join(orders, F.col("c_custkey") == F.col("o_custkey"), "left_anti")
         .groupBy("cntrycode")
         .agg(F.count(F.lit(1)).alias("numcust"), F.sum("c_acctbal").alias("totacctbal"))
