@@ -291,6 +291,11 @@ def supplier_late_rate(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.supplier_late_rate(_tables(spark, folder))
 
 
+def order_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose stated total disagrees with their lines' charges, or that have no lines."""
+    return analytics.order_total_mismatch(_tables(spark, folder))
+
+
 def supplier_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The five suppliers with the most revenue in each nation."""
     return analytics.supplier_revenue_rank(_tables(spark, folder))

@@ -155,3 +155,23 @@ def supplier_revenue_rank(t, k: int = 5) -> DataFrame:
     joined = per_supplier.join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"))
     ranked = top_k_per_group(joined, ["n_name"], [F.desc("revenue"), F.asc("s_suppkey")], k)
     return ranked.select("n_name", "rank", "s_suppkey", "s_name", "revenue")
+
+
+def order_total_mismatch(t, tolerance: str = "0.01") -> DataFrame:
+    """Order rows whose stated total differs by more than ``tolerance`` from the sum of
+    their lines' charges (extended price × (1 - discount) × (1 + tax)), and order rows
+    with no lines at all (``lines`` 0, ``line_total`` NULL).
+
+    Line charges are summed per order key first (partial aggregation, one shuffle), then
+    joined to the order rows on the key.
+    """
+    charge = net_price() * (F.lit(1) + F.col("l_tax"))
+    per_order = (t["lineitem"].groupBy(F.col("l_orderkey").alias("line_orderkey"))
+                 .agg(F.sum(charge).alias("line_total"), F.count(F.lit(1)).alias("lines")))
+    joined = (t["orders"].select("o_orderkey", "o_totalprice")
+              .join(per_order, F.col("o_orderkey") == F.col("line_orderkey"), "left"))
+    difference = (F.col("o_totalprice") - F.col("line_total")).cast("decimal(38,6)")
+    return (joined.select("o_orderkey", "o_totalprice", "line_total",
+                          F.coalesce(F.col("lines"), F.lit(0).cast("bigint")).alias("lines"),
+                          difference.alias("difference"))
+            .filter(F.col("line_total").isNull() | (F.abs(F.col("difference")) > dec(tolerance))))

@@ -113,3 +113,12 @@ SELECT l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedpri
        l_linestatus, l_shipdate, l_commitdate, l_receiptdate, l_shipinstruct, l_shipmode, l_comment, reason
 FROM labelled WHERE reason IS NOT NULL
 """
+
+ORDER_TOTAL_MISMATCH_SQL = f"""
+SELECT o_orderkey, o_totalprice, line_total, coalesce(lines, 0) AS lines,
+       CAST(o_totalprice - line_total AS DECIMAL(38,6)) AS difference
+FROM wh_orders LEFT JOIN (
+  SELECT l_orderkey, CAST(sum({NET} * (1 + l_tax)) AS DECIMAL(38,6)) AS line_total, count(*) AS lines
+  FROM wh_lineitem GROUP BY l_orderkey) per_order ON o_orderkey = l_orderkey
+WHERE line_total IS NULL OR abs(o_totalprice - line_total) > 0.01
+"""

@@ -23,6 +23,7 @@ EXACT = [
     (analytics.supplier_late_rate, analytics_sql.SUPPLIER_LATE_RATE_SQL),
     (analytics.supplier_revenue_rank, analytics_sql.SUPPLIER_REVENUE_RANK_SQL),
     (analytics.heavy_hitter_suppliers, analytics_sql.HEAVY_HITTER_SUPPLIERS_SQL),
+    (analytics.order_total_mismatch, analytics_sql.ORDER_TOTAL_MISMATCH_SQL),
     (warehouse_integrity, quality_sql.WAREHOUSE_INTEGRITY_SQL),
     (lambda t: drop_exact_repeats(t["orders"]), analytics_sql.ORDERS_DEDUPE_SQL),
 ]

@@ -44,6 +44,7 @@ def _warehouse_cases():
         ("supplier_late_rate", analytics.supplier_late_rate, analytics_sql.SUPPLIER_LATE_RATE_SQL),
         ("supplier_revenue_rank", analytics.supplier_revenue_rank, analytics_sql.SUPPLIER_REVENUE_RANK_SQL),
         ("heavy_hitter_suppliers", analytics.heavy_hitter_suppliers, analytics_sql.HEAVY_HITTER_SUPPLIERS_SQL),
+        ("order_total_mismatch", analytics.order_total_mismatch, analytics_sql.ORDER_TOTAL_MISMATCH_SQL),
         ("warehouse_integrity", warehouse_integrity, quality_sql.WAREHOUSE_INTEGRITY_SQL),
         ("orders_dedupe", lambda t: drop_exact_repeats(t["orders"]), analytics_sql.ORDERS_DEDUPE_SQL),
     ]

@@ -18,7 +18,7 @@ READ_ONLY = [
     "driver_count_approx", "payment_daily_mix", "warehouse_integrity_report", "orders_dedupe",
     "customer_order_summary", "customer_revenue_rank", "distinct_customers_approx", "heavy_hitter_suppliers",
     "monthly_revenue_running", "nation_trade_matrix", "part_cost_spread", "revenue_rollup",
-    "ship_delay_quantiles", "supplier_late_rate", "supplier_revenue_rank",
+    "ship_delay_quantiles", "supplier_late_rate", "supplier_revenue_rank", "order_total_mismatch",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
