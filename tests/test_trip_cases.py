@@ -64,3 +64,25 @@ def test_payment_daily_mix_shares(spark):
     rows = [raw("a", "1/2/2013 3:04", payment="CRD")] * 2 + [raw("a", "1/2/2013 3:04", payment="CSH")]
     got = {r.payment_type: r.trip_share for r in trips.payment_daily_mix(frame(spark, rows)).collect()}
     assert got == {"CRD": D("0.666667"), "CSH": D("0.333333")}
+
+
+def test_column_check_counts_overlong_values(spark):
+    from quarry.operators.cleaning import load_trips
+    from quarry.plans.trip_quality import trip_column_check
+
+    rows = [raw("A", "1/2/2013 3:04", medallion="M" * 51), raw("A", "1/2/2013 3:04", payment="CREDIT_CARD_X"),
+            raw("A", "1/2/2013 3:04", medallion=None)]
+    got = {r.constraint_name: r.violations
+           for r in trip_column_check(load_trips(spark.createDataFrame(rows, TRIPS_RAW_SCHEMA))).collect()}
+    assert len(got) == 7
+    assert got["medallion_length"] == 1 and got["payment_type_length"] == 1
+    assert sum(got.values()) == 2
+
+
+def test_exact_duplicates_treat_null_as_equal(spark):
+    from quarry.plans.trip_quality import exact_duplicates
+
+    line = raw("A", "1/2/2013 3:04", tip=None)
+    rows = [line, line, line, raw("a", "1/2/2013 3:04", tip=None), raw("A", "1/2/2013 3:04", tip="")]
+    got = exact_duplicates(spark.createDataFrame(rows, TRIPS_RAW_SCHEMA)).collect()
+    assert [(r.hack_license, r.tip_amount, r.copies) for r in got] == [("A", None, 3)]
