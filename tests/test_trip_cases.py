@@ -86,3 +86,18 @@ def test_exact_duplicates_treat_null_as_equal(spark):
     rows = [line, line, line, raw("a", "1/2/2013 3:04", tip=None), raw("A", "1/2/2013 3:04", tip="")]
     got = exact_duplicates(spark.createDataFrame(rows, TRIPS_RAW_SCHEMA)).collect()
     assert [(r.hack_license, r.tip_amount, r.copies) for r in got] == [("A", None, 3)]
+
+
+def test_load_quality_counts_missing_invalid_defaulted(spark):
+    from quarry.plans.trip_quality import trip_load_quality
+
+    rows = [raw(None, "bad", distance="NA", total="1,25"), raw("NA", "2/30/2013 1:00", distance="abc"),
+            raw("A", "1/2/2013 3:04")]
+    got = {r.column_name: (r.missing, r.invalid, r.defaulted)
+           for r in trip_load_quality(spark.createDataFrame(rows, TRIPS_RAW_SCHEMA)).collect()}
+    assert len(got) == 17
+    assert got["hack_license"] == (2, 0, 2)
+    assert got["pickup_datetime"] == (0, 2, 2)
+    assert got["trip_distance"] == (1, 1, 2)
+    assert got["total_amount"] == (0, 1, 0)
+    assert got["medallion"] == (0, 0, 0)
