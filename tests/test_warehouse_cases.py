@@ -144,3 +144,15 @@ def test_one_row_reports_on_empty_input(spark):
     counts = {r.query_name: r.row_count for r in warehouse.report_row_counts(t).collect()}
     for name in ("q06_revenue_change", "q14_promotion_effect", "q17_small_quantity_revenue", "q19_discounted_revenue"):
         assert counts[name] == 1
+
+
+def test_market_share_zero_and_null_years(spark):
+    # Part 3 is the part type; customer C1 is in ASIA (JAPAN). 1995: only S3 (FRANCE) sells,
+    # so INDIA's share is 0. 1996: the only line has zero net (discount 1), so the share is NULL.
+    parts = [(3, "x", "Manufacturer#1", "Brand#1", "SMALL PLATED COPPER", 1, "SM CASE", D("1.00"), "c")]
+    orders = [(20, 1, "F", D("1.00"), DAY(1995, 3, 1), "1-URGENT", "k", 0, "c"),
+              (21, 1, "F", D("1.00"), DAY(1996, 3, 1), "1-URGENT", "k", 0, "c")]
+    lines = [line(20, 3, 3, 1), line(21, 3, 2, 1, disc="1.00")]
+    t = build(spark, part=parts, orders=orders, lineitem=lines)
+    got = {r.o_year: r.mkt_share for r in warehouse.market_share(t).collect()}
+    assert got == {1995: D("0.000000"), 1996: None}
