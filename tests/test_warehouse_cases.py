@@ -7,6 +7,7 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from quarry.plans import warehouse
 from quarry.schemas import WAREHOUSE_TABLES, warehouse_schema
@@ -156,3 +157,21 @@ def test_market_share_zero_and_null_years(spark):
     t = build(spark, part=parts, orders=orders, lineitem=lines)
     got = {r.o_year: r.mkt_share for r in warehouse.market_share(t).collect()}
     assert got == {1995: D("0.000000"), 1996: None}
+
+
+def test_ship_modes_order_of_dates_and_null_mode(spark):
+    received = dict(ship=DAY(1997, 3, 1), commit=DAY(1997, 3, 5), receipt=DAY(1997, 3, 9))
+    lines = [line(10, 1, 1, 1, mode="RAIL", **received),                                   # urgent order: high
+             line(12, 1, 1, 1, mode="FOB", **received),                                    # medium order: low
+             line(10, 1, 1, 2, mode="RAIL", ship=DAY(1997, 3, 6), commit=DAY(1997, 3, 5),  # shipped after commit
+                  receipt=DAY(1997, 3, 9)),
+             line(10, 1, 1, 3, mode="RAIL", ship=DAY(1997, 3, 1), commit=DAY(1997, 3, 9),  # received on commit day
+                  receipt=DAY(1997, 3, 9))]
+    schema_rows = [tuple(r) for r in build(spark, lineitem=lines)["lineitem"].collect()]
+    schema_rows.append(line(10, 1, 1, 4, **received)[:14] + (None, "c"))                  # NULL mode
+    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in warehouse_schema("lineitem").fields])
+    t = build(spark)
+    t = Tables({**{n: t[n] for n in ("region", "nation", "part", "supplier", "partsupp", "customer", "orders")},
+                "lineitem": spark.createDataFrame(schema_rows, nullable)})
+    got = [tuple(r) for r in warehouse.ship_modes(t).collect()]
+    assert got == [("FOB", 0, 1), ("RAIL", 1, 0)]
