@@ -175,3 +175,14 @@ def test_ship_modes_order_of_dates_and_null_mode(spark):
                 "lineitem": spark.createDataFrame(schema_rows, nullable)})
     got = [tuple(r) for r in warehouse.ship_modes(t).collect()]
     assert got == [("FOB", 0, 1), ("RAIL", 1, 0)]
+
+
+def test_part_suppliers_distinct_and_complaints(spark):
+    parts = [(1, "p", "Manufacturer#1", "Brand#1", "SMALL TIN", 4, "SM CASE", D("1.00"), "c"),
+             (2, "p", "Manufacturer#1", "Brand#1", "SMALL TIN", 4, "SM CASE", D("1.00"), "c"),
+             (3, "p", "Manufacturer#1", "Brand#34", "SMALL TIN", 4, "SM CASE", D("1.00"), "c")]
+    # S1 offers both parts of the group (counted once); S3 has complaints; part 3 is the
+    # excluded brand.
+    ps = [(1, 1, 1, D("1.00"), "c"), (2, 1, 1, D("1.00"), "c"), (1, 3, 1, D("1.00"), "c"), (3, 2, 1, D("1.00"), "c")]
+    t = build(spark, part=parts, partsupp=ps)
+    assert [tuple(r) for r in warehouse.part_suppliers(t).collect()] == [("Brand#1", "SMALL TIN", 4, 1)]
