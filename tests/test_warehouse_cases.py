@@ -186,3 +186,23 @@ def test_part_suppliers_distinct_and_complaints(spark):
     ps = [(1, 1, 1, D("1.00"), "c"), (2, 1, 1, D("1.00"), "c"), (1, 3, 1, D("1.00"), "c"), (3, 2, 1, D("1.00"), "c")]
     t = build(spark, part=parts, partsupp=ps)
     assert [tuple(r) for r in warehouse.part_suppliers(t).collect()] == [("Brand#1", "SMALL TIN", 4, 1)]
+
+
+def test_important_stock_threshold_excluded(spark):
+    # JAPAN's suppliers: S1 only. Stock values 100 (part 1) and 300 (part 2); total 400.
+    ps = [(1, 1, 100, D("1.00"), "c"), (2, 1, 100, D("3.00"), "c"), (1, 2, 999, D("9.00"), "c")]
+    t = build(spark, partsupp=ps)
+    # A fraction of 0.25 puts part 1 exactly at the threshold (100): it is left out.
+    got = [tuple(r) for r in warehouse.important_stock(t, nation="JAPAN", fraction="0.25").collect()]
+    assert got == [(2, D("300.00"))]
+
+
+def test_local_supplier_volume_needs_same_nation(spark):
+    day = DAY(1994, 6, 1)
+    orders = [(30, 1, "F", D("1.00"), day, "1-URGENT", "k", 0, "c"),   # C1 is in JAPAN
+              (31, 2, "F", D("1.00"), day, "1-URGENT", "k", 0, "c")]   # C2 is in INDIA
+    lines = [line(30, 1, 1, 1), line(30, 1, 2, 2), line(31, 1, 2, 1), line(31, 1, 1, 2)]
+    t = build(spark, orders=orders, lineitem=lines)
+    got = {r.n_name: r.revenue for r in warehouse.local_supplier_volume(t, region="ASIA").collect()}
+    # Only lines whose supplier shares the customer's nation count: S1 for C1, S2 for C2.
+    assert got == {"JAPAN": D("95.0000"), "INDIA": D("95.0000")}
