@@ -206,3 +206,22 @@ def test_local_supplier_volume_needs_same_nation(spark):
     got = {r.n_name: r.revenue for r in warehouse.local_supplier_volume(t, region="ASIA").collect()}
     # Only lines whose supplier shares the customer's nation count: S1 for C1, S2 for C2.
     assert got == {"JAPAN": D("95.0000"), "INDIA": D("95.0000")}
+
+
+def test_volume_shipping_both_directions_by_ship_year(spark):
+    orders = [(40, 1, "F", D("1.00"), DAY(1995, 1, 5), "1-URGENT", "k", 0, "c"),   # C1 in JAPAN
+              (41, 2, "F", D("1.00"), DAY(1995, 1, 5), "1-URGENT", "k", 0, "c")]   # C2 in INDIA
+    lines = [line(40, 1, 2, 1, ship=DAY(1996, 2, 1)),    # INDIA -> JAPAN, 1996
+             line(41, 1, 1, 1, ship=DAY(1995, 2, 1)),    # JAPAN -> INDIA, 1995
+             line(41, 1, 2, 2, ship=DAY(1995, 2, 1)),    # INDIA -> INDIA: not a pair
+             line(40, 1, 2, 2, ship=DAY(1997, 1, 1))]    # outside the years
+    t = build(spark, orders=orders, lineitem=lines)
+    got = [tuple(r) for r in warehouse.volume_shipping(t).collect()]
+    assert got == [("INDIA", "JAPAN", 1996, D("95.0000")), ("JAPAN", "INDIA", 1995, D("95.0000"))]
+
+
+def test_promotion_effect_share(spark):
+    ship = DAY(1996, 12, 10)
+    t = build(spark, lineitem=[line(10, 2, 1, 1, ship=ship), line(10, 1, 1, 2, ship=ship, price="300.00")])
+    # Part 2 is a PROMO type: 95 of 95 + 285 net.
+    assert warehouse.promotion_effect(t).first().promo_revenue == D("25.000000")
