@@ -225,3 +225,21 @@ def test_promotion_effect_share(spark):
     t = build(spark, lineitem=[line(10, 2, 1, 1, ship=ship), line(10, 1, 1, 2, ship=ship, price="300.00")])
     # Part 2 is a PROMO type: 95 of 95 + 285 net.
     assert warehouse.promotion_effect(t).first().promo_revenue == D("25.000000")
+
+
+def test_shipping_priority_exact_segment_and_dates(spark):
+    customers = [(1, "C1", "ad", 0, "20-111", D("1.00"), "AUTOMOBILE", "c"),
+                 (2, "C2", "ad", 0, "20-222", D("1.00"), "automobile", "c"),
+                 (3, "C3", "ad", 0, "20-333", D("1.00"), "AUTOMOBILE ", "c")]
+    before, after = DAY(1995, 3, 1), DAY(1995, 3, 20)
+    orders = [(50, 1, "O", D("1.00"), before, "1-URGENT", "k", 0, "c"),
+              (51, 2, "O", D("1.00"), before, "1-URGENT", "k", 0, "c"),
+              (52, 3, "O", D("1.00"), before, "1-URGENT", "k", 0, "c"),
+              (53, 1, "O", D("1.00"), DAY(1995, 3, 13), "1-URGENT", "k", 0, "c")]
+    lines = [line(50, 1, 1, 1, ship=after), line(50, 1, 1, 2, ship=DAY(1995, 3, 13)),
+             line(51, 1, 1, 1, ship=after), line(52, 1, 1, 1, ship=after), line(53, 1, 1, 1, ship=after)]
+    t = build(spark, customer=customers, orders=orders, lineitem=lines)
+    got = [tuple(r) for r in warehouse.shipping_priority(t).collect()]
+    # Only order 50 qualifies (exact segment, ordered before and shipped after the date),
+    # and only its line shipped after the date counts.
+    assert got == [(50, D("95.0000"), before, 0)]
