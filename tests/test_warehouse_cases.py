@@ -24,6 +24,10 @@ def line(orderkey, partkey, suppkey, linenumber, qty="10", price="100.00", disc=
             ship, commit, receipt, instruct, mode, "c")
 
 
+def _nullable(schema):
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
 def build(spark, **rows):
     base = {
         "region": [(0, "ASIA", "c"), (1, "EUROPE", "c")],
@@ -44,7 +48,8 @@ def build(spark, **rows):
         "lineitem": [],
     }
     base.update(rows)
-    return Tables({name: spark.createDataFrame(base[name], warehouse_schema(name)) for name in WAREHOUSE_TABLES})
+    return Tables({name: spark.createDataFrame(base[name], _nullable(warehouse_schema(name)))
+                   for name in WAREHOUSE_TABLES})
 
 
 def test_min_cost_ties_within_region(spark):
@@ -243,3 +248,22 @@ def test_shipping_priority_exact_segment_and_dates(spark):
     # Only order 50 qualifies (exact segment, ordered before and shipped after the date),
     # and only its line shipped after the date counts.
     assert got == [(50, D("95.0000"), before, 0)]
+
+
+def test_product_profit_counts_repeated_offer_twice(spark):
+    parts = [(1, "dim green", "Manufacturer#1", "Brand#44", "SMALL BRUSHED STEEL", 30, "WRAP PKG", D("1.00"), "c")]
+    ps = [(1, 1, 100, D("2.00"), "c"), (1, 1, 100, D("2.00"), "c")]
+    t = build(spark, part=parts, partsupp=ps, lineitem=[line(10, 1, 1, 1)])
+    got = [tuple(r) for r in warehouse.product_profit(t).collect()]
+    # net 95 - cost 2 * qty 10 = 75 per offer row, and the pair is offered twice.
+    assert got == [("JAPAN", 1995, D("150.0000"))]
+
+
+def test_returned_items_only_returned_lines_of_the_quarter(spark):
+    customers = [(1, "C1", "ad", 0, None, D("1.00"), "AUTOMOBILE", "c")]
+    orders = [(60, 1, "F", D("1.00"), DAY(1993, 9, 1), "1-URGENT", "k", 0, "c"),
+              (61, 1, "F", D("1.00"), DAY(1993, 11, 1), "1-URGENT", "k", 0, "c")]
+    lines = [line(60, 1, 1, 1, flag="R"), line(60, 1, 1, 2, flag="A"), line(61, 1, 1, 1, flag="R")]
+    t = build(spark, customer=customers, orders=orders, lineitem=lines)
+    got = [(r.c_custkey, r.revenue, r.c_phone, r.n_name) for r in warehouse.returned_items(t).collect()]
+    assert got == [(1, D("95.0000"), None, "JAPAN")]
