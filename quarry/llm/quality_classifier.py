@@ -75,14 +75,15 @@ class FtrlModel:
         self.n[at] += squares
 
 
-def train(texts: pa.Array, labels: np.ndarray, passes: int = 3) -> tuple[np.ndarray, float]:
-    """Weights and bias from labelled texts. Without examples every score is 0.5."""
+def train(texts: pa.Array, labels: np.ndarray, updates: int = 10_000) -> tuple[np.ndarray, float]:
+    """Weights and bias from labelled texts, after at least three passes over them and
+    ``updates`` updates in all. Without examples every score is 0.5."""
     model = FtrlModel()
     examples = []
     for i in range(0, len(texts), 256):
         features, rows = text_features(texts.slice(i, 256))
         examples += [features[a:b].astype(np.int32) for a, b in zip(rows[:-1], rows[1:])]
-    for turn in range(passes):
+    for turn in range(max(3, -(-updates // max(len(examples), 1)))):
         for i in np.random.default_rng(turn).permutation(len(examples)):
             model.learn(examples[i], labels[i])
     return model.weights().astype(np.float32), model.bias

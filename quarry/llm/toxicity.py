@@ -48,19 +48,23 @@ class ExampleIndex:
                          return_index=True)[1]
         keep.sort()
         texts, self.labels, self.ids = texts.take(pa.array(keep)), labels[keep], ids[keep]
-        parts = [text_terms(texts.slice(i, 256)) for i in range(0, len(texts), 256)]
-        rows = np.concatenate([part[0] + 256 * i for i, part in enumerate(parts)] or [np.zeros(0, np.int64)])
-        terms = np.concatenate([part[1] for part in parts] or [np.zeros(0, np.uint64)])
-        self.terms, terms = np.unique(terms, return_inverse=True)
-        with_label = [np.bincount(np.unique(terms[on] * len(keep) + rows[on]) // max(len(keep), 1),
-                                  minlength=len(self.terms))
-                      for on in (self.labels[rows] == 0, self.labels[rows] == 1)]
+        self.terms = np.unique(np.concatenate(
+            [np.zeros(0, np.uint64), *(np.unique(text_terms(part)[1]) for _, part in _slices(
+                texts.filter(pa.array(self.labels == 1))))]))
+        found = [np.zeros((2, 0), np.int64)]
+        for first, part in _slices(texts):
+            rows, at = self._known(*text_terms(part))
+            pairs, counts = np.unique((rows + first) * len(self.terms) + at, return_counts=True)
+            found.append(np.stack([pairs, counts]))
+        pairs, counts = np.concatenate(found, axis=1)
+        rows, at = np.divmod(pairs, max(len(self.terms), 1))
+        with_label = [np.bincount(at[self.labels[rows] == label], minlength=len(self.terms)) for label in (0, 1)]
         leaning = _toxic_evidence(*with_label, *np.bincount(self.labels, minlength=2)) >= evidence
-        found = np.sum(with_label, axis=0)[leaning]
-        self.idf = np.log((1 + len(keep)) / (1 + found)) + 1
+        self.idf = np.log((1 + len(keep)) / (1 + np.sum(with_label, axis=0)[leaning])) + 1
         self.terms = self.terms[leaning]
-        at = (np.cumsum(leaning) - 1)[terms][leaning[terms]]
-        rows, at, weights = self._vectors(rows[leaning[terms]], at)
+        chosen = leaning[at]
+        rows, at = rows[chosen], (np.cumsum(leaning) - 1)[at[chosen]]
+        weights = self._unit(rows, at, counts[chosen])
         self.blocks = -(-len(keep) // BLOCK)
         order = np.lexsort((at, rows // BLOCK))
         self.rows, self.at, self.weights = rows[order], at[order], weights[order]
@@ -70,14 +74,18 @@ class ExampleIndex:
         bare = np.bincount(rows, minlength=len(keep)) == 0
         self.bare_rate = float(self.labels[bare].mean()) if bare.any() else 0.0
 
-    def _vectors(self, rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Row, term and weight of unit vectors, from the terms' occurrences."""
-        width = max(len(self.terms), 1)
-        pairs, counts = np.unique(rows * width + at, return_counts=True)
-        rows, at = pairs // width, pairs % width
+    def _known(self, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and place of the occurrences of indexed terms."""
+        if not len(self.terms):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[at] == terms
+        return rows[known], at[known]
+
+    def _unit(self, rows: np.ndarray, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """TF-IDF weights, scaled so that each row's vector has length 1."""
         weights = (1 + np.log(counts)) * self.idf[at]
-        norms = np.sqrt(np.bincount(rows, weights ** 2))
-        return rows, at, weights / norms[rows]
+        return weights / np.sqrt(np.bincount(rows, weights ** 2))[rows]
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest cosines above 0; of equal ones the first."""
@@ -103,12 +111,10 @@ class ExampleIndex:
         """Score and nearest example ids of each text. A text without indexed terms gets the
         toxic share of such examples and no ids."""
         scores, evidence = np.full(len(texts), self.bare_rate), [[] for _ in range(len(texts))]
-        rows, terms = text_terms(texts)
-        if not len(self.terms):
-            return scores, evidence
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms
-        rows, at, weights = self._vectors(rows[known], at[known])
+        rows, at = self._known(*text_terms(texts))
+        pairs, counts = np.unique(rows * max(len(self.terms), 1) + at, return_counts=True)
+        rows, at = np.divmod(pairs, max(len(self.terms), 1))
+        weights = self._unit(rows, at, counts)
         texts_with, first = np.unique(rows, return_index=True)
         for row, start, stop in zip(texts_with, first, [*first[1:], len(rows)]):
             best, cosines = self.nearest(at[start:stop], weights[start:stop], k)
@@ -117,6 +123,11 @@ class ExampleIndex:
         return scores, evidence
 
 
+def _slices(texts: pa.Array, size: int = 256) -> Iterator[tuple[int, pa.Array]]:
+    for first in range(0, len(texts), size):
+        yield first, texts.slice(first, size)
+
+
 def _toxic_evidence(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic: int) -> np.ndarray:
     """Twice the log-likelihood ratio between each term's label counts and the overall ones;
     0 for terms that are no more frequent in toxic texts."""
