@@ -15,9 +15,9 @@ MISSING_TOKENS = [
 ]
 
 # month/day/year hour:minute, one or two digits per part and a four-digit year.
-TRIP_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
+TRIP_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})\z"
 # A plain decimal number: optional sign, digits, optional point and fraction.
-PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 # Substituted for a missing or unparseable pickup or dropoff time.
 DEFAULT_TRIP_TIME = datetime.datetime(2013, 1, 1, 12, 2, 0)
@@ -42,13 +42,13 @@ def trip_time_parts(c: Column, tokens_removed: bool = False) -> Column:
 
 def trip_time_from_parts(parts: Column) -> Column:
     """The wall-clock ``timestamp_ntz`` of :func:`trip_time_parts`; NULL for an impossible
-    date or time."""
+    date or time. There is no year 0."""
     def part(i: int) -> Column:
         return parts.getItem(i).cast("int")
 
-    return F.try_make_timestamp_ntz(
+    return F.when(part(2) >= 1, F.try_make_timestamp_ntz(
         years=part(2), months=part(0), days=part(1), hours=part(3), mins=part(4), secs=F.lit(0)
-    )
+    ))
 
 
 def parse_trip_time(c: Column) -> Column:

@@ -115,7 +115,7 @@ def part_cost_spread(t) -> DataFrame:
 
 def revenue_rollup(t) -> DataFrame:
     """Net revenue and lines by customer region, nation and order year, with nation,
-    region and grand subtotals (a ROLLUP: partial aggregation before one shuffle)."""
+    region and grand subtotals. Only the sums per region, nation and year are rolled up."""
     regions = t["region"].select("r_regionkey", "r_name")
     nations = F.broadcast(t["nation"].select("n_nationkey", "n_name", "n_regionkey")
                           .join(F.broadcast(regions), F.col("n_regionkey") == F.col("r_regionkey")))
@@ -123,8 +123,10 @@ def revenue_rollup(t) -> DataFrame:
     lines = _lines_with_orders(t, "o_custkey", "o_orderdate")
     return (lines.join(customers, F.col("o_custkey") == F.col("c_custkey"))
             .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
-            .rollup("r_name", "n_name", F.year("o_orderdate").alias("o_year"))
-            .agg(F.sum("net").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+            .groupBy("r_name", "n_name", F.year("o_orderdate").alias("o_year"))
+            .agg(F.sum("net").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+            .rollup("r_name", "n_name", "o_year")
+            .agg(F.sum("revenue").cast("decimal(38,4)").alias("revenue"), F.sum("lines").alias("lines")))
 
 
 def ship_delay_quantiles(t, accuracy: int = 10000) -> DataFrame:

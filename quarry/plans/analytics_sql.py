@@ -4,7 +4,7 @@ its SQL."""
 
 from __future__ import annotations
 
-from quarry.plans.warehouse_sql import NET, half_up
+from quarry.plans.sql_parts import NET, half_up
 
 CUSTOMER_ORDER_SUMMARY_SQL = """
 SELECT o_custkey, count(*) AS order_count, min(o_orderdate) AS first_order, max(o_orderdate) AS last_order,

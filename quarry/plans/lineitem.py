@@ -17,8 +17,6 @@ QUARANTINE_RULES = ["null_column", "too_long", "orphan_order", "orphan_partsupp"
 # Declared widths checked by the too_long rule.
 LINE_WIDTHS = {"l_returnflag": 1, "l_linestatus": 1, "l_shipinstruct": 25, "l_shipmode": 10, "l_comment": 44}
 
-ROW_ID = "_row_id"
-
 
 def label_lineitem(t) -> DataFrame:
     """Every lineitem row with ``reason``: the first quarantine rule it breaks, or NULL.
@@ -30,19 +28,17 @@ def label_lineitem(t) -> DataFrame:
     * ``key_conflict``: another distinct row has the same order key and line number.
     * ``repeated_row``: an identical row exists; all copies but one.
 
-    Copies are told apart by a row id, and the kept copy is the one with the smallest id
-    (a grouped ``min``, then an equi-join on the unique id), so a heavily repeated row never
-    has to be gathered into one window or one task.
+    Equal rows are counted first, so each distinct row is judged once, and its copies are
+    written out again at the end. A heavily repeated row is combined before any shuffle.
     """
-    lines = t["lineitem"].select(*LINEITEM_COLUMNS).withColumn(ROW_ID, F.monotonically_increasing_id())
+    lines = t["lineitem"].groupBy(*LINEITEM_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in LINEITEM_COLUMNS])
     too_long = reduce(lambda a, b: a | b, [F.length(F.col(c)) > w for c, w in LINE_WIDTHS.items()])
     order_keys = t["orders"].select(F.col("o_orderkey").alias("known_orderkey")).distinct()
     offer_keys = (t["partsupp"].select(F.col("ps_partkey").alias("known_partkey"),
                                        F.col("ps_suppkey").alias("known_suppkey")).distinct())
-    distinct_rows = lines.groupBy(*LINEITEM_COLUMNS).agg(F.min(ROW_ID).alias("keep_id"))
-    conflicts = (distinct_rows.groupBy(F.col("l_orderkey").alias("conflict_orderkey"),
-                                       F.col("l_linenumber").alias("conflict_linenumber"))
+    conflicts = (lines.groupBy(F.col("l_orderkey").alias("conflict_orderkey"),
+                               F.col("l_linenumber").alias("conflict_linenumber"))
                  .agg(F.count(F.lit(1)).alias("variants"))
                  .filter(F.col("variants") > 1))
     labelled = (lines
@@ -51,13 +47,13 @@ def label_lineitem(t) -> DataFrame:
                       & (F.col("l_suppkey") == F.col("known_suppkey")), "left")
                 .join(conflicts, (F.col("l_orderkey") == F.col("conflict_orderkey"))
                       & (F.col("l_linenumber") == F.col("conflict_linenumber")), "left")
-                .join(distinct_rows.select("keep_id"), F.col(ROW_ID) == F.col("keep_id"), "left"))
+                .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
     reason = (F.when(any_null, F.lit("null_column"))
               .when(too_long, F.lit("too_long"))
               .when(F.col("known_orderkey").isNull(), F.lit("orphan_order"))
               .when(F.col("known_partkey").isNull(), F.lit("orphan_partsupp"))
               .when(F.col("conflict_orderkey").isNotNull(), F.lit("key_conflict"))
-              .when(F.col("keep_id").isNull(), F.lit("repeated_row")))
+              .when(F.col("copy") > 1, F.lit("repeated_row")))
     return labelled.select(*LINEITEM_COLUMNS, reason.alias("reason"))
 
 
@@ -78,7 +74,7 @@ def quarantine_lineitem(spark: SparkSession, t, base: str, namespace: str = "war
     quarantined = f"{staged}/outcome=quarantined"
     for path in (published, quarantined):
         _ensure_folder(spark, path, labelled.schema)
-    point_table(spark, f"{namespace}.lineitem", published)
+    point_table(spark, f"{namespace}.lineitem", published, labelled.drop("reason").schema)
     point_table(spark, f"{namespace}.lineitem_quarantine", quarantined)
     return spark.table(f"{namespace}.lineitem_quarantine").select(*LINEITEM_COLUMNS, "reason")
 

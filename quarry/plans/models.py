@@ -45,7 +45,7 @@ def tip_amount_model(trips: DataFrame, max_iter: int = 20):
     """Gradient-boosted trees predicting the tip of a card trip; returns the fitted model
     and a one-row metrics DataFrame (held-out RMSE and R2, and the RMSE of predicting the
     training mean)."""
-    rows = tip_training_rows(trips)
+    rows = tip_training_rows(trips).persist()
     train, test = _split(rows, ["hack_license", "medallion", "pickup_datetime", "fare", "distance", "duration"])
     assembler = VectorAssembler(inputCols=TIP_FEATURES, outputCol="features")
     model = Pipeline(stages=[assembler, GBTRegressor(maxIter=max_iter, maxDepth=5, seed=7)]).fit(train)
@@ -58,6 +58,7 @@ def tip_amount_model(trips: DataFrame, max_iter: int = 20):
     metrics = spark.createDataFrame(
         [("gbt_tip_amount", train.count(), test.count(), float(rmse), float(r2), float(baseline))],
         "model string, train_rows long, test_rows long, rmse double, r2 double, baseline_rmse double")
+    rows.unpersist()
     return model, metrics
 
 
@@ -71,13 +72,16 @@ def late_training_rows(t) -> DataFrame:
     after its commit date. Features use only what is known when the line ships."""
     lines = t["lineitem"].select("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity", "l_discount",
                                  "l_shipdate", "l_commitdate", "l_receiptdate", "l_shipmode", "l_shipinstruct")
-    orders = t["orders"].select("o_orderkey", "o_orderdate", "o_orderpriority", "o_totalprice").dropDuplicates(["o_orderkey"])
+    orders = t["orders"].select("o_orderkey", "o_orderdate", "o_orderpriority", "o_totalprice")
+    # Of an order with several rows, the first by date, priority and price.
+    orders = (orders.groupBy("o_orderkey").agg(F.min(F.struct("o_orderdate", "o_orderpriority", "o_totalprice")).alias("o"))
+              .select("o_orderkey", "o.*"))
     parts = t["part"].select("p_partkey", "p_size", "p_retailprice", "p_container")
     suppliers = t["supplier"].select("s_suppkey", "s_acctbal")
     joined = (lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
               .join(parts, F.col("l_partkey") == F.col("p_partkey"))
               .join(suppliers, F.col("l_suppkey") == F.col("s_suppkey")))
-    return (joined.filter(F.col("l_shipmode").isNotNull())
+    return (joined
             .select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey",
                     *[F.col(c) for c in LATE_CATEGORIES],
                     F.col("l_quantity").cast("double").alias("l_quantity"),
@@ -96,14 +100,15 @@ def late_delivery_model(t, max_iter: int = 50):
     """Logistic regression predicting a late receipt; returns the fitted model and a
     one-row metrics DataFrame (held-out area under ROC, accuracy, and the accuracy of always
     predicting the majority class)."""
-    rows = late_training_rows(t)
+    rows = late_training_rows(t).persist()
     train, test = _split(rows, ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"])
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in LATE_CATEGORIES]
+    indexer = StringIndexer(inputCols=LATE_CATEGORIES, outputCols=[f"{c}_idx" for c in LATE_CATEGORIES],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in LATE_CATEGORIES],
                             outputCols=[f"{c}_vec" for c in LATE_CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in LATE_CATEGORIES] + LATE_NUMBERS, outputCol="features")
     lr = LogisticRegression(maxIter=max_iter, regParam=0.01, standardization=True)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     predicted = model.transform(test)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(predicted)
     stats = predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
@@ -113,4 +118,5 @@ def late_delivery_model(t, max_iter: int = 50):
     metrics = spark.createDataFrame(
         [("logistic_late_delivery", train.count(), int(stats.n), float(auc), float(stats.accuracy), float(majority))],
         "model string, train_rows long, test_rows long, auc double, accuracy double, majority_accuracy double")
+    rows.unpersist()
     return model, metrics

@@ -59,9 +59,10 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ever finished; a killed one leaves no success mark."""
+    fs, mark = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(mark)
 
 
 def _bucket_folders(spark: SparkSession, path: str) -> dict[int, str]:
@@ -92,10 +93,10 @@ def init_order_store(spark: SparkSession, orders: DataFrame, base: str, table: s
     earlier store; reopening an existing store keeps its latest published state.
     """
     store = OrderStore(base, table, buckets)
-    created = not _exists(spark, store.snapshot)
+    created = not _complete(spark, store.snapshot)
     if created:
         (_typed_orders(orders).distinct().withColumn(BUCKET, order_bucket(buckets))
-         .write.partitionBy(BUCKET).parquet(store.snapshot))
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(store.snapshot))
     if created or not table_exists(spark, table):
         create_namespace(spark, table)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -106,7 +107,7 @@ def init_order_store(spark: SparkSession, orders: DataFrame, base: str, table: s
 
 
 def _changelog(spark: SparkSession, store: OrderStore, like: DataFrame) -> DataFrame:
-    if _exists(spark, store.changelog):
+    if _complete(spark, store.changelog):
         return spark.read.parquet(store.changelog)
     return spark.createDataFrame([], like.select(*CHANGE_FIELDS).withColumn(BUCKET, F.lit(0)).schema)
 

@@ -9,7 +9,7 @@ rounded half away from zero, then the fixed defaults and the zero-trip delete.
 from __future__ import annotations
 
 from quarry.functions.parsing import MISSING_TOKENS
-from quarry.plans.warehouse_sql import half_up
+from quarry.plans.sql_parts import half_up
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _TIME = r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})"

@@ -1,9 +1,10 @@
 """Exactly-once incremental loads of arriving files into a table folder.
 
 A file stream with an ``availableNow`` trigger picks up only files it has not seen (the
-checkpoint records every file read), and each micro-batch is written to its own folder
-``batch=<id>`` with overwrite, so a batch replayed after a crash replaces its own output
-instead of duplicating it. Alongside, a ledger records each loaded file with its row count.
+checkpoint records every file read). The rows of each file have a folder of their own,
+``source_file=<name>``, which a repeated load replaces. So neither a batch replayed after a crash
+nor a lost checkpoint duplicates rows or removes those of other files. Alongside, a ledger records
+each loaded file with its row count.
 """
 
 from __future__ import annotations
@@ -24,21 +25,27 @@ def load_arrived_files(spark: SparkSession, files: DataFrame, parse: Callable[[D
     ``table_folder``, recording ``(source_file, rows, batch)`` in ``ledger_folder``.
 
     ``parse`` turns raw rows into typed rows and must pass the ``source_file`` column
-    through.
+    through. Open ``files`` with :func:`quarry.streaming.runner.arriving_files`.
     """
     tagged = files.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_folder}/batch={batch_id}"
-        parse(batch).write.mode("overwrite").parquet(target)
-        (spark.read.parquet(target)
-         .groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows"))
-         .withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{ledger_folder}/batch={batch_id}"))
+        names = [row[0] for row in batch.select(SOURCE_FILE).distinct().collect()]
+        _replace_files(parse(batch), table_folder)
+        if names:
+            loaded = spark.read.parquet(table_folder).where(F.col(SOURCE_FILE).cast("string").isin(names))
+            _replace_files(loaded.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows"))
+                           .withColumn("batch", F.lit(batch_id)), ledger_folder)
 
     run_to_end(tagged.writeStream.foreachBatch(write), checkpoint)
 
 
+def _replace_files(rows: DataFrame, folder: str) -> None:
+    """Write rows by source file; only the folders of the files in ``rows`` are replaced."""
+    (rows.write.partitionBy(SOURCE_FILE).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .parquet(folder))
+
+
 def loaded_rows(spark: SparkSession, table_folder: str, columns: list[str]) -> DataFrame:
     """The rows loaded so far, without the bookkeeping columns."""
     return spark.read.parquet(table_folder).select(*columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.decimals import net_price
 from quarry.schemas import warehouse_schema
-from quarry.streaming.runner import latest_snapshot, run_to_end, snapshot_writer
+from quarry.streaming.runner import arriving_files, latest_snapshot, run_to_end, snapshot_writer
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
@@ -21,9 +21,7 @@ def stream_daily_revenue(spark: SparkSession, source: str, out: str, checkpoint:
     """Net revenue and lines per ship date, kept current as lineitem Parquet files arrive in
     ``source``. Late rows update their date; state is one row per date, kept in the
     checkpoint."""
-    reader = spark.readStream.schema(warehouse_schema("lineitem"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = arriving_files(spark, warehouse_schema("lineitem"), max_files_per_trigger)
     writer = daily_revenue(reader.parquet(source)).writeStream.outputMode("complete").foreachBatch(snapshot_writer(out))
     run_to_end(writer, checkpoint)
     return latest_snapshot(spark, out)

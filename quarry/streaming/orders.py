@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans.orders import CHANGE_FIELDS, OrderStore, current_orders, merge_order_changes
-from quarry.streaming.runner import run_to_end
+from quarry.streaming.runner import arriving_files, run_to_end
 
 
 def stream_order_changes(spark: SparkSession, source: str, store: OrderStore, checkpoint: str,
@@ -17,9 +17,7 @@ def stream_order_changes(spark: SparkSession, source: str, store: OrderStore, ch
     change ids already applied and recomputes the touched keys from their full history, so
     late or redelivered changes, batch sizes and restarts do not change the result.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = arriving_files(spark, schema, max_files_per_trigger)
     changes = reader.parquet(source).select(*CHANGE_FIELDS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

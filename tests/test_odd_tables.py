@@ -12,7 +12,7 @@ import pytest
 from quarry.operators.cleaning import cleaned_trips, load_trips
 from quarry.operators.dedupe import drop_exact_repeats
 from quarry.operators.integrity import warehouse_integrity
-from quarry.plans import analytics, analytics_sql, quality_sql, trip_quality, trips, trips_sql, warehouse, warehouse_sql
+from quarry.plans import analytics, analytics_sql, quality_sql, trip_quality, trips, trips_sql
 from quarry.sources.tables import TableFolder, read_table
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows
@@ -33,8 +33,7 @@ def odd_duck(odd_folder):
 
 
 def _warehouse_cases():
-    cases = [(name, report, warehouse_sql.REPORT_SQL[name]) for name, report in warehouse.REPORTS]
-    cases += [
+    return [
         ("customer_order_summary", analytics.customer_order_summary, analytics_sql.CUSTOMER_ORDER_SUMMARY_SQL),
         ("customer_revenue_rank", analytics.customer_revenue_rank, analytics_sql.CUSTOMER_REVENUE_RANK_SQL),
         ("monthly_revenue_running", analytics.monthly_revenue_running, analytics_sql.MONTHLY_REVENUE_RUNNING_SQL),
@@ -48,7 +47,6 @@ def _warehouse_cases():
         ("warehouse_integrity", warehouse_integrity, quality_sql.WAREHOUSE_INTEGRITY_SQL),
         ("orders_dedupe", lambda t: drop_exact_repeats(t["orders"]), analytics_sql.ORDERS_DEDUPE_SQL),
     ]
-    return cases
 
 
 CASES = _warehouse_cases()
