@@ -121,7 +121,7 @@ def mixture_weights(cells: np.ndarray, counts: np.ndarray, types: int, rounds: i
     for _ in range(rounds):
         shares = weights[bucket] * chances
         shares *= (counts / shares.sum(axis=1))[:, None]
-        weights = np.stack([np.bincount(bucket, part, BUCKETS) for part in shares.T], axis=1) + 1
+        weights = np.stack([np.bincount(bucket, part, BUCKETS) for part in shares.T], axis=1) + 1.0
         weights /= weights.sum(axis=1, keepdims=True)
     weights[0] = 0, *(weights[0, 1:] / weights[0, 1:].sum())  # an unseen context has no pairs
     return weights
