@@ -115,6 +115,14 @@ def document_ids(table: pa.Table) -> np.ndarray:
     return table["doc_id"].fill_null(NO_ID).to_numpy().astype(np.int64)
 
 
+def words_of_lines(text: bytes) -> Words:
+    """The words of lines that have one space between words and a line feed at the end."""
+    data = np.frombuffer(text, np.uint8)
+    ends = np.flatnonzero((data == 32) | (data == 10))
+    rows = np.concatenate([[0], np.flatnonzero(data[ends] == 10) + 1])
+    return Words(data, np.concatenate([[0], ends[:-1] + 1]), ends, rows, data)
+
+
 def earlier_windows(text: bytes, ids: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """Runs of windows that occur under a smaller id: (string, first window, windows, that id).
 
@@ -122,10 +130,7 @@ def earlier_windows(text: bytes, ids: np.ndarray) -> Iterator[tuple[int, int, in
     the words of every run found are then compared, and should two different windows ever share a
     hash, all are hashed anew.
     """
-    data = np.frombuffer(text, np.uint8)
-    offsets = np.concatenate([[0], np.flatnonzero(data == 10) + 1]).astype(np.int64)
-    lines = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets), pa.py_buffer(text))
-    words = split_words(lines)
+    words = words_of_lines(text)
     windows = np.diff(words.rows) - WINDOW + 1
     before = np.cumsum(windows) - windows
     start = np.arange(windows.sum()) + np.repeat(words.rows[:-1] - before, windows)
@@ -136,11 +141,12 @@ def earlier_windows(text: bytes, ids: np.ndarray) -> Iterator[tuple[int, int, in
         powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(words.starts), base)]))
         sums = np.concatenate([[np.uint64(0)], np.cumsum(word_hashes(words, seed) * powers[:-1][::-1])])
         hashes = (sums[start + WINDOW] - sums[start]) * powers[start]
-        order = np.argsort(hashes, kind="stable")
-        leads = np.ones(len(order), bool)
-        leads[1:] = hashes[order][1:] != hashes[order][:-1]
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        leads = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        # Strings ascend by id, so the first of equal windows has the smallest one.
         owner = np.empty(len(order), np.int64)
-        owner[order] = order[np.flatnonzero(leads)[np.cumsum(leads) - 1]]
+        owner[order] = np.repeat(np.minimum.reduceat(order, leads), np.diff(leads, append=len(order)))
         late = np.flatnonzero(ids[string[owner]] < ids[string])
         if not len(late):
             return

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
 IN_WORD = np.ones(256, bool)
 IN_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -22,6 +23,10 @@ IN_TERM[128:] = IN_TERM[48:58] = IN_TERM[65:91] = IN_TERM[97:123] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Masks that keep the first 0 to 8 bytes of a number, and the length up to which words are hashed so.
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LONG = 64
+
 
 class Words(NamedTuple):
     """Words of several texts: ``data`` holds all texts' bytes, word i is
@@ -89,22 +94,35 @@ def _multipliers(count: int, seed: int) -> np.ndarray:
 
 
 def word_hashes(words: Words, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each word; equal words have equal hashes in every task."""
-    if not len(words.starts):
-        return np.zeros(0, np.uint64)
+    """A 64-bit hash of each word; equal words have equal hashes in every task.
+
+    Words are taken eight bytes at a time, very long ones by a hash of all their bytes."""
     lengths = words.ends - words.starts
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(len(words.letters)) - np.repeat(first, lengths)
-    values = _multipliers(256, seed + 1)[words.letters] * _multipliers(int(lengths.max()), seed + 2)[place]
-    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    # The eight bytes from every place of the text on, as one number each.
+    padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(padded) - 7, np.uint64, padded, strides=(1,))
+    hashes = mix((eight[words.starts] & FIRST_BYTES[np.minimum(lengths, 8)])
+                 ^ mix(np.arange(LONG + 1, dtype=np.uint64) + np.uint64(seed << 32))[np.minimum(lengths, LONG)])
+    at = np.flatnonzero(lengths > 8)
+    for done in range(8, LONG, 8):
+        at = at[lengths[at] > done]
+        if not len(at):
+            return hashes
+        part = eight[words.starts[at] + done] & FIRST_BYTES[np.minimum(lengths[at] - done, 8)]
+        hashes[at] = mix(hashes[at] * np.uint64(3) + part)
+    for i in at[lengths[at] > LONG].tolist():
+        hashes[i] = xxh64_intdigest(words.data[words.starts[i]:words.ends[i]], seed)
+    return hashes
 
 
 def joined(words: Words) -> tuple[bytes, np.ndarray, np.ndarray]:
     """All words with one space between neighbours, and where each word starts and ends."""
     lengths = words.ends - words.starts
     starts = np.cumsum(lengths + 1) - lengths - 1
-    text = np.full(int(lengths.sum()) + len(lengths), 32, np.uint8)
-    text[np.arange(len(words.letters)) + np.repeat(np.arange(len(lengths)), lengths)] = words.letters
+    inside = np.ones(int(lengths.sum()) + len(lengths), bool)
+    inside[starts + lengths] = False
+    text = np.full(len(inside), 32, np.uint8)
+    text[inside] = words.letters
     return text.tobytes(), starts, starts + lengths
 
 
