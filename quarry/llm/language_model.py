@@ -23,7 +23,7 @@ from quarry.llm.labelled import fold
 from quarry.llm.storage import group_count, shuffles_removed, stored
 from quarry.llm.words import mix, split_words, word_hashes
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 END = np.uint64(1)
 BUCKETS = 64
 
@@ -139,7 +139,7 @@ def score_documents(docs: DataFrame, held_out: str, chunk_bytes: int = CHUNK_BYT
     chunks = group_count(docs, size, chunk_bytes)
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
-    buckets = 2 * chunks
+    buckets = chunks
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def send(chunk: pa.Table) -> pa.Table:
