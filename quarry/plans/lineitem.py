@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.schemas import warehouse_names
+from quarry.session import file_system
 from quarry.sources.catalog import create_namespace, point_table
 
 LINEITEM_COLUMNS = warehouse_names("lineitem")
@@ -81,9 +82,8 @@ def quarantine_lineitem(spark: SparkSession, t, base: str, namespace: str = "war
 
 def _ensure_folder(spark: SparkSession, path: str, schema) -> None:
     """An outcome with no rows writes no folder; give it an empty table instead."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    fs, folder = file_system(spark, path)
+    if not fs.exists(folder):
         spark.createDataFrame([], schema).write.parquet(path)
 
 

@@ -2,19 +2,17 @@
 
 A store below ``base`` holds:
 
-* ``snapshot`` - the orders table the feed starts from, written once;
+* ``snapshot`` - the orders the feed starts from, written once and never touched again;
 * ``changelog`` - every distinct change applied so far (the record of applied change ids);
-* the catalog table ``table`` - the current orders.
+* ``changed`` - for each merge, the current rows of the orders that it changed.
 
-Everything is partitioned into ``buckets`` by a hash of the order key. A merge touches only
-the buckets of the keys it changes: it skips change ids already in the log, recomputes the
-touched keys from the snapshot and their full change history (so late changes take effect
-in ``(changed_at, change_id)`` order), writes the touched buckets to a fresh folder, and then
-points those table partitions at it, one catalog change per bucket. Untouched buckets are
-neither read nor rewritten, so a small batch costs a small fraction of a large table.
+The catalog has the name ``table`` as a view: the settled orders (``<table>_settled``, at first the
+snapshot) without those changed since, and the newest rows of the changed ones
+(``<table>_changed``, one partition a merge). So a merge writes only the orders it changes,
+however large the table is. :func:`settle_orders` folds the changed orders in from time to time.
 
-A crash at any point leaves each bucket at its old or its new content, and a rerun
-reproduces the same new content: no change is lost or applied twice.
+A merge becomes visible in one catalog change. A crash before it leaves the old content, and a
+rerun reproduces the same new content: no change is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -27,22 +25,17 @@ from pyspark.sql import functions as F
 
 from quarry.operators.upsert import KEY, ORDER_COLUMNS, apply_changes, distinct_changes
 from quarry.schemas import warehouse_schema
-from quarry.sources.catalog import create_namespace, table_exists
+from quarry.session import file_system
+from quarry.sources.catalog import create_namespace, drop_relation, table_exists
 
 CHANGE_FIELDS = ["change_id", "o_orderkey", "op", "changed_at", "o_custkey", "o_orderstatus",
                  "o_totalprice", "o_orderdate", "o_orderpriority", "o_comment"]
-BUCKET = "o_bucket"
-
-
-def order_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets)).cast("int")
 
 
 @dataclass(frozen=True)
 class OrderStore:
     base: str
     table: str
-    buckets: int = 16
 
     @property
     def snapshot(self) -> str:
@@ -52,110 +45,118 @@ class OrderStore:
     def changelog(self) -> str:
         return f"{self.base}/changelog"
 
+    @property
+    def settled(self) -> str:
+        return f"{self.table}_settled"
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+    @property
+    def changed(self) -> str:
+        return f"{self.table}_changed"
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ever finished; a killed one leaves no success mark."""
-    fs, mark = _fs(spark, f"{path}/_SUCCESS")
+    fs, mark = file_system(spark, f"{path}/_SUCCESS")
     return fs.exists(mark)
 
 
-def _bucket_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    """Bucket number -> folder of the bucket folders written below ``path``."""
-    fs, p = _fs(spark, path)
-    found = {}
-    if fs.exists(p):
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{BUCKET}="):
-                found[int(name.split("=", 1)[1])] = status.getPath().toString()
-    return found
-
-
 def _typed_orders(orders: DataFrame) -> DataFrame:
     return orders.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in warehouse_schema("orders").fields])
 
 
-def _table_ddl() -> str:
-    cols = [f"{f.name} {f.dataType.simpleString()}" for f in warehouse_schema("orders").fields]
-    return ", ".join(cols + [f"{BUCKET} int"])
-
-
-def init_order_store(spark: SparkSession, orders: DataFrame, base: str, table: str, buckets: int = 16) -> OrderStore:
+def init_order_store(spark: SparkSession, orders: DataFrame, base: str, table: str) -> OrderStore:
     """Create the store from a starting orders table (exact repeats collapsed) and publish it.
 
     A new store publishes its snapshot, even over a table of the same name left by an
-    earlier store; reopening an existing store keeps its latest published state.
+    earlier store; reopening an existing store keeps its latest published state, and restores it
+    from the change log where the catalog has lost it.
     """
-    store = OrderStore(base, table, buckets)
+    store = OrderStore(base, table)
     created = not _complete(spark, store.snapshot)
     if created:
-        (_typed_orders(orders).distinct().withColumn(BUCKET, order_bucket(buckets))
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(store.snapshot))
+        _typed_orders(orders).distinct().write.mode("overwrite").parquet(store.snapshot)
     if created or not table_exists(spark, table):
-        create_namespace(spark, table)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({_table_ddl()}) USING parquet PARTITIONED BY ({BUCKET}) "
-                  f"LOCATION '{store.snapshot}'")
-        spark.sql(f"MSCK REPAIR TABLE {table}")
+        _declare(spark, store)
+        if _complete(spark, store.changelog):
+            log = spark.read.parquet(store.changelog)
+            _publish_keys(spark, store, log.select(KEY).distinct(), log)
     return store
 
 
-def _changelog(spark: SparkSession, store: OrderStore, like: DataFrame) -> DataFrame:
-    if _complete(spark, store.changelog):
-        return spark.read.parquet(store.changelog)
-    return spark.createDataFrame([], like.select(*CHANGE_FIELDS).withColumn(BUCKET, F.lit(0)).schema)
+def _declare(spark: SparkSession, store: OrderStore) -> None:
+    create_namespace(spark, store.table)
+    for name in (store.table, store.settled, store.changed):
+        drop_relation(spark, name)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in warehouse_schema("orders").fields)
+    spark.sql(f"CREATE TABLE {store.settled} ({columns}) USING parquet LOCATION '{store.snapshot}'")
+    spark.sql(f"CREATE TABLE {store.changed} ({columns}, present boolean, merge int) USING parquet "
+              f"PARTITIONED BY (merge) LOCATION '{store.base}/changed'")
+    names = ", ".join(ORDER_COLUMNS)
+    spark.sql(f"""
+        CREATE VIEW {store.table} AS
+        WITH newest AS (SELECT {KEY} AS changed_key, max(merge) AS newest_merge FROM {store.changed} GROUP BY {KEY})
+        SELECT {names} FROM {store.settled} LEFT ANTI JOIN newest ON {KEY} = changed_key
+        UNION ALL
+        SELECT {names} FROM {store.changed} JOIN newest ON {KEY} <=> changed_key AND merge = newest_merge
+        WHERE present""")
+
+
+def _merges(spark: SparkSession, store: OrderStore) -> list[int]:
+    """Numbers of the merges since the orders were last settled."""
+    return [int(row[0].split("=", 1)[1]) for row in spark.sql(f"SHOW PARTITIONS {store.changed}").collect()]
+
+
+def _publish_keys(spark: SparkSession, store: OrderStore, touched: DataFrame, history: DataFrame) -> None:
+    """Compute the orders with the ``touched`` keys from the snapshot and all their changes, and
+    publish them. A row that isn't present marks each key, so deleted orders disappear."""
+    start = spark.read.parquet(store.snapshot).join(touched, KEY, "left_semi")
+    rows = apply_changes(start, history).withColumn("present", F.lit(True))
+    marks = touched.select(KEY, F.lit(False).alias("present"))
+    folder = f"{store.base}/changed/{uuid.uuid4().hex}"
+    rows.unionByName(marks, allowMissingColumns=True).write.parquet(folder)
+    merge = max(_merges(spark, store), default=0) + 1
+    spark.sql(f"ALTER TABLE {store.changed} ADD PARTITION (merge={merge}) LOCATION '{folder}'")
 
 
 def current_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
-    """The published orders. The table is refreshed first: a stream publishes from its own
+    """The published orders. The tables are refreshed first: a stream publishes from its own
     session, and this session may still hold the previous partition listing."""
-    spark.catalog.refreshTable(store.table)
-    return spark.table(store.table).select(*ORDER_COLUMNS)
+    for name in (store.settled, store.changed):
+        spark.catalog.refreshTable(name)
+    return spark.table(store.table)
 
 
 def merge_order_changes(spark: SparkSession, store: OrderStore, changes: DataFrame) -> DataFrame:
-    """Apply the changes not applied before and publish the touched buckets; returns the
+    """Apply the changes not applied before and publish the orders they touch; returns the
     published orders.
 
     The new changes are written to a staging folder first: that fixes them (the change log
     grows later in this function) and cuts the lineage of a long-running stream.
     """
-    candidates = distinct_changes(changes.select(*CHANGE_FIELDS)).withColumn(BUCKET, order_bucket(store.buckets))
-    log = _changelog(spark, store, changes)
-    staged = f"{store.base}/incoming/stage-{uuid.uuid4().hex[:12]}"
-    # A redelivered change has the same order key, hence the same bucket: only those log
-    # partitions are read to skip it.
-    (candidates.join(log.select("change_id", BUCKET), ["change_id", BUCKET], "left_anti")
-     .write.parquet(staged))
-    fresh = spark.read.parquet(staged)
-    # At most one value per bucket reaches the driver: the list of buckets to rewrite.
-    buckets = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
-    if not buckets:
-        return current_orders(spark, store)
-    in_buckets = F.col(BUCKET).isin(buckets)
-    touched = fresh.select(KEY).distinct()
-    history = (log.filter(in_buckets).join(touched, KEY, "left_semi").unionByName(fresh)).drop(BUCKET)
-    snapshot = spark.read.parquet(store.snapshot).filter(in_buckets).join(touched, KEY, "left_semi")
-    spark.catalog.refreshTable(store.table)
-    current = spark.table(store.table).filter(in_buckets)
-    recomputed = apply_changes(snapshot.select(*ORDER_COLUMNS), history).withColumn(BUCKET, order_bucket(store.buckets))
-    untouched = current.join(touched, KEY, "left_anti").select(*ORDER_COLUMNS, BUCKET)
-    version = f"{store.base}/versions/v-{uuid.uuid4().hex[:12]}"
-    untouched.unionByName(recomputed).write.partitionBy(BUCKET).parquet(version)
-    written = _bucket_folders(spark, version)
-    existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {store.table}").collect()}
-    for b in buckets:
-        if b in written and b in existing:
-            spark.sql(f"ALTER TABLE {store.table} PARTITION ({BUCKET}={b}) SET LOCATION '{written[b]}'")
-        elif b in written:
-            spark.sql(f"ALTER TABLE {store.table} ADD PARTITION ({BUCKET}={b}) LOCATION '{written[b]}'")
-        elif b in existing:
-            spark.sql(f"ALTER TABLE {store.table} DROP PARTITION ({BUCKET}={b})")
-    fresh.write.mode("append").partitionBy(BUCKET).parquet(store.changelog)
+    new = distinct_changes(changes.select(*CHANGE_FIELDS))
+    log = spark.read.parquet(store.changelog) if _complete(spark, store.changelog) else None
+    if log is not None:
+        new = new.join(log.select("change_id"), "change_id", "left_anti")
+    staged = f"{store.base}/incoming/{uuid.uuid4().hex}"
+    new.write.parquet(staged)
+    fresh = spark.read.schema(new.schema).parquet(staged)
+    if not fresh.isEmpty():
+        touched = fresh.select(KEY).distinct()
+        history = fresh if log is None else log.join(touched, KEY, "left_semi").unionByName(fresh)
+        _publish_keys(spark, store, touched, history)
+        fresh.write.mode("append").parquet(store.changelog)
     return current_orders(spark, store)
+
+
+def settle_orders(spark: SparkSession, store: OrderStore) -> None:
+    """Fold the changed orders into the settled ones: reads get cheaper, and nothing else changes.
+
+    The settled table is switched to its new folder first. Until the changed orders are dropped
+    after it, the view shows the same rows from there. Don't run it beside a merge.
+    """
+    merges = _merges(spark, store)
+    if merges:
+        folder = f"{store.base}/settled/{uuid.uuid4().hex}"
+        current_orders(spark, store).write.parquet(folder)
+        spark.sql(f"ALTER TABLE {store.settled} SET LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {store.changed} DROP " + ", ".join(f"PARTITION (merge={m})" for m in merges))

@@ -4,7 +4,7 @@ A file stream with an ``availableNow`` trigger picks up only files it has not se
 checkpoint records every file read). The rows of each file have a folder of their own,
 ``source_file=<name>``, which a repeated load replaces. So neither a batch replayed after a crash
 nor a lost checkpoint duplicates rows or removes those of other files. Alongside, a ledger records
-each loaded file with its row count.
+each loaded file with its row count. The folder is a table of the catalog, for reports to read by name.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.catalog import declare_partitioned
 from quarry.streaming.runner import run_to_end
 
 SOURCE_FILE = "source_file"
 
 
 def load_arrived_files(spark: SparkSession, files: DataFrame, parse: Callable[[DataFrame], DataFrame],
-                       table_folder: str, ledger_folder: str, checkpoint: str) -> None:
-    """Parse every not-yet-loaded file of the stream ``files`` and append it to
-    ``table_folder``, recording ``(source_file, rows, batch)`` in ``ledger_folder``.
+                       table: str, table_folder: str, ledger_folder: str, checkpoint: str) -> None:
+    """Parse every not-yet-loaded file of the stream ``files`` and append it to the catalog table
+    ``table`` in ``table_folder``, recording ``(source_file, rows, batch)`` in ``ledger_folder``.
 
     ``parse`` turns raw rows into typed rows and must pass the ``source_file`` column
     through. Open ``files`` with :func:`quarry.streaming.runner.arriving_files`.
@@ -38,6 +39,7 @@ def load_arrived_files(spark: SparkSession, files: DataFrame, parse: Callable[[D
                            .withColumn("batch", F.lit(batch_id)), ledger_folder)
 
     run_to_end(tagged.writeStream.foreachBatch(write), checkpoint)
+    declare_partitioned(spark, table, table_folder, parse(tagged).schema, [SOURCE_FILE])
 
 
 def _replace_files(rows: DataFrame, folder: str) -> None:
@@ -46,9 +48,9 @@ def _replace_files(rows: DataFrame, folder: str) -> None:
      .parquet(folder))
 
 
-def loaded_rows(spark: SparkSession, table_folder: str, columns: list[str]) -> DataFrame:
+def loaded_rows(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     """The rows loaded so far, without the bookkeeping columns."""
-    return spark.read.parquet(table_folder).select(*columns)
+    return spark.table(table).select(*columns)
 
 
 def loaded_files(spark: SparkSession, ledger_folder: str) -> DataFrame:

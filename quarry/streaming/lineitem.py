@@ -17,11 +17,12 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Net revenue and lines per ship date, kept current as lineitem Parquet files arrive in
     ``source``. Late rows update their date; state is one row per date, kept in the
     checkpoint."""
     reader = arriving_files(spark, warehouse_schema("lineitem"), max_files_per_trigger)
-    writer = daily_revenue(reader.parquet(source)).writeStream.outputMode("complete").foreachBatch(snapshot_writer(out))
-    run_to_end(writer, checkpoint)
+    writer = (daily_revenue(reader.parquet(source)).writeStream.outputMode("complete")
+              .foreachBatch(snapshot_writer(spark, out)))
+    run_to_end(writer, checkpoint, every)
     return latest_snapshot(spark, out)

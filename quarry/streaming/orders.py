@@ -9,7 +9,7 @@ from quarry.streaming.runner import arriving_files, run_to_end
 
 
 def stream_order_changes(spark: SparkSession, source: str, store: OrderStore, checkpoint: str,
-                         schema, max_files_per_trigger: int | None = None) -> DataFrame:
+                         schema, max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Merge each micro-batch of arriving changes (Parquet files in ``source``) into the
     published orders table of ``store``.
 
@@ -23,5 +23,5 @@ def stream_order_changes(spark: SparkSession, source: str, store: OrderStore, ch
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_order_changes(batch.sparkSession, store, batch)
 
-    run_to_end(changes.writeStream.foreachBatch(merge), checkpoint)
+    run_to_end(changes.writeStream.foreachBatch(merge), checkpoint, every)
     return current_orders(spark, store)

@@ -9,12 +9,16 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.upsert import ORDER_COLUMNS, apply_changes
-from quarry.plans.orders import current_orders, init_order_store, merge_order_changes
+from quarry.plans.orders import current_orders, init_order_store, merge_order_changes, settle_orders
+from quarry.schemas import warehouse_schema
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows
 
+CHANGES = ("change_id long, o_orderkey long, op string, changed_at timestamp, o_custkey long, o_orderstatus string, "
+           "o_totalprice decimal(15,2), o_orderdate date, o_orderpriority string, o_comment string")
 CHANGE_COLUMNS = ["o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority", "o_comment"]
 
 
@@ -119,3 +123,34 @@ def test_store_merges_in_parts_and_skips_applied(spark, tmp_path):
     merge_order_changes(spark, store, changes)
     expected = apply_changes(orders, changes)
     assert_same_rows(current_orders(spark, store).collect(), expected.collect())
+    settle_orders(spark, store)
+    assert_same_rows(current_orders(spark, store).collect(), expected.collect())
+    # A catalog that lost the table gets it back from the folders of the store.
+    spark.sql("DROP VIEW test_orders.orders")
+    store = init_order_store(spark, orders, store.base, store.table)
+    assert_same_rows(current_orders(spark, store).collect(), expected.collect())
+
+
+def test_merge_writes_only_changed_orders(spark, tmp_path):
+    orders = spark.read.parquet(os.path.join(data_root(), "sf0.01", "wh_orders.parquet"))
+    keys = [r[0] for r in orders.select("o_orderkey").distinct().orderBy("o_orderkey").limit(10).collect()]
+    store = init_order_store(spark, orders, str(tmp_path / "store"), "test_orders.small_merges")
+    for minute, op in enumerate("UD"):
+        changes = spark.createDataFrame([_change(100 * minute + i, k, op, minute, o_comment="new" if op == "U" else None)
+                                         for i, k in enumerate(keys)], CHANGES)
+        merge_order_changes(spark, store, changes)
+    written = dict(spark.table(store.changed).groupBy("merge").count().collect())
+    assert written[2] == len(keys) and len(keys) < written[1] <= 4 * len(keys)
+    assert current_orders(spark, store).where(F.col("o_orderkey").isin(keys)).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["snapshot", "changelog"])
+def test_store_survives_a_killed_first_write(spark, tmp_path, folder):
+    day = datetime.date(1996, 1, 1)
+    orders = spark.createDataFrame([(k, 10, "O", Decimal("5.00"), day, "1-URGENT", "Clerk#1", 1, "a") for k in (1, 2)],
+                                   warehouse_schema("orders"))
+    (tmp_path / "store" / folder / "_temporary" / "0").mkdir(parents=True)
+    store = init_order_store(spark, orders, str(tmp_path / "store"), f"test_orders.killed_{folder}")
+    assert current_orders(spark, store).count() == 2
+    merge_order_changes(spark, store, spark.createDataFrame([_change(1, 1, "D", 1)], CHANGES))
+    assert [r.o_orderkey for r in current_orders(spark, store).collect()] == [2]

@@ -56,7 +56,7 @@ def test_trip_streams_equal_batch_across_restart(spark, raw, tmp_path, kind):
 
     def start():
         if kind == "ingest":
-            return stream_trip_ingest(spark, landing, out, ck, max_files_per_trigger=1)
+            return stream_trip_ingest(spark, landing, "stream_test.trips", out, ck, max_files_per_trigger=1)
         if kind == "hourly":
             return stream_hourly_demand(spark, landing, out, ck, max_files_per_trigger=1)
         return stream_payment_tips(spark, landing, out, ck, max_files_per_trigger=1)
@@ -70,6 +70,8 @@ def test_trip_streams_equal_batch_across_restart(spark, raw, tmp_path, kind):
     expected = {"ingest": batch, "hourly": trips.hourly_demand(batch), "tips": trips.tips_by_payment(batch)}[kind]
     assert_same_rows(result.collect(), expected.collect())
     assert_same_rows(again.collect(), expected.collect())
+    if kind == "ingest":
+        assert_same_rows(spark.table("stream_test.trips").collect(), expected.collect())
 
 
 def test_lineitem_stream_equals_batch(spark, tmp_path):
