@@ -39,14 +39,12 @@ def column_checks(table: str, df: DataFrame, not_null: list[str], widths: dict[s
 
 
 def primary_key_check(table: str, df: DataFrame, key: list[str]) -> DataFrame:
-    """Key values held by two or more rows, plus rows with a NULL key part."""
+    """Key values held by two or more rows, plus rows with a NULL key part, in one pass."""
     has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
-    counts = df.select(*key).filter(~has_null).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    repeated = counts.agg(F.count_if(F.col("n") > 1).alias("v"))
-    null_rows = df.agg(F.count_if(has_null).alias("v"))
-    total = repeated.unionByName(null_rows).agg(F.sum("v").alias("violations"))
-    return total.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("constraint_name"),
-                        F.col("violations").cast("bigint").alias("violations"))
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    broken = F.when(has_null, F.col("n")).otherwise((F.col("n") > 1).cast("bigint"))
+    return counts.agg(F.coalesce(F.sum(broken), F.lit(0)).alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit("primary_key").alias("constraint_name"), "violations")
 
 
 def foreign_key_check(table: str, child: DataFrame, child_cols: list[str], parent: DataFrame,

@@ -56,14 +56,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory). Jobs that
     cut lineage, keep streaming checkpoints or stage tables write below it, so every executor
-    and a restarted driver can reach the data. Without one, a scratch folder inside the
-    session's table warehouse (``spark.sql.warehouse.dir``, shared storage for managed
-    tables) is used.
+    and a restarted driver can reach the data. Without one, a local session uses a scratch folder
+    inside its table warehouse (``spark.sql.warehouse.dir``); a cluster raises, since that folder
+    may be local to each machine.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    if not folder and spark.sparkContext.master.split("[")[0] == "local":
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
         if warehouse:
             folder = f"{warehouse.rstrip('/')}/_quarry_scratch"

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from quarry.plans import analytics_sql
 from quarry.plans.lineitem import (
     LINEITEM_COLUMNS,
-    label_lineitem,
     quarantine_lineitem,
     rows_per_ship_month,
     write_partitioned_by_ship_month,
 )
-from quarry.sources.tables import TableFolder
+from quarry.sources.tables import TableFolder, Tables
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows
+from tests.test_warehouse_cases import build, line
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -38,12 +38,23 @@ def test_quarantine_matches_sql_and_keeps_every_row(spark, scale, tmp_path):
     assert_same_rows(everything.collect(), t["lineitem"].collect())
 
 
-def test_quarantine_first_rule_wins(spark):
-    t = TableFolder(spark, os.path.join(data_root(), "odd"))
-    reasons = Counter(r.reason for r in label_lineitem(t).collect())
-    assert None in reasons
-    assert set(reasons) - {None} <= {"null_column", "too_long", "orphan_order", "orphan_partsupp",
-                                    "key_conflict", "repeated_row"}
+def test_quarantine_first_rule_wins(spark, tmp_path):
+    lines = {
+        "good": [line(10, 1, 1, 1)],
+        "null_column": [line(99, 1, 1, 1, mode=None)],
+        "too_long": [line(99, 1, 1, 2, mode="ELEVENCHARS")],
+        "orphan_order": [line(99, 9, 9, 3)],
+        "orphan_partsupp": [line(10, 9, 9, 2, qty="1"), line(10, 9, 9, 2, qty="2")],
+        "key_conflict": [line(12, 1, 1, 1, qty="1"), line(12, 1, 1, 1, qty="2"), line(12, 1, 1, 1, qty="2")],
+        "repeated_row": [line(10, 1, 2, 5)] * 3,
+    }
+    t = build(spark, lineitem=[x for rows in lines.values() for x in rows])
+    shuffled = Tables({name: t[name].repartition(5) for name in ("lineitem", "orders", "partsupp")})
+    quarantined = quarantine_lineitem(spark, shuffled, str(tmp_path), namespace="q_rules")
+    assert Counter(r.reason for r in quarantined.collect()) == {
+        "null_column": 1, "too_long": 1, "orphan_order": 1, "orphan_partsupp": 2, "key_conflict": 3, "repeated_row": 2}
+    assert spark.table("q_rules.lineitem").columns == LINEITEM_COLUMNS
+    assert_same_rows(spark.table("q_rules.lineitem").collect(), lines["good"] + lines["repeated_row"][:1])
 
 
 def test_partitioned_write_round_trip_and_rerun(spark, folder, tmp_path):
@@ -65,7 +76,6 @@ SHIP_BOUNDED = ["q01_pricing_summary", "q03_shipping_priority", "q06_revenue_cha
 
 def test_reports_prune_ship_month_partitions(spark, folder, tmp_path):
     from quarry.plans import warehouse
-    from quarry.sources.tables import Tables
 
     t = TableFolder(spark, folder)
     path = str(tmp_path / "by_month_reports")

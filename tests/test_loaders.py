@@ -169,3 +169,10 @@ def test_publish_overwrite_switches_folder(spark, tmp_path):
     second = publish_table(df.union(df), "pub_test.t", base, mode="overwrite")
     assert first != second and os.path.isdir(first.replace("file:", ""))
     assert spark.table("pub_test.t").count() == 2
+
+
+def test_partitioned_overwrites_show_only_the_newest_rows(spark, tmp_path):
+    for rows in ([(1, "a"), (2, "b")], [(3, "b"), (4, "c")]):
+        publish_table(spark.createDataFrame(rows, "x long, y string"), "pub_test.parts", str(tmp_path),
+                      mode="overwrite", partition_by=["y"])
+        assert sorted(tuple(r) for r in spark.table("pub_test.parts").collect()) == rows

@@ -45,13 +45,14 @@ numbers = st.one_of(
     st.from_regex(r"[+-]?[0-9]{0,10}(\.[0-9]{0,6})?", fullmatch=True),
     st.sampled_from(["\u0660", "1\u0661"]),
     st.sampled_from(["", "NA", "n/a", "1,25", "??", "-", ".5", "5.", "0.005", "-0.005", "99999999.995",
-                     "123456789", "1e5", " 1.0", "NaN"]),
+                     "123456789", "1e5", " 1.0", "NaN", "12\n", "1.5\r\n"]),
 )
 times = st.one_of(
     st.builds(lambda mo, d, y, h, mi, pad: (f"{mo:02d}/{d:02d}/{y} {h:02d}:{mi:02d}" if pad else f"{mo}/{d}/{y} {h}:{mi}"),
               st.integers(0, 13), st.integers(0, 32), st.integers(1999, 2014), st.integers(0, 25),
               st.integers(0, 61), st.booleans()),
-    st.sampled_from(["bad", "NULL", "2013-01-02 03:04:00", "1/2/13 3:04", "00/00/0000 00:00", ""]),
+    st.sampled_from(["bad", "NULL", "2013-01-02 03:04:00", "1/2/13 3:04", "00/00/0000 00:00", "",
+                     "1/2/2013 3:04\n", "1/2/0000 3:04", "1/2/0001 3:04"]),
 )
 
 
