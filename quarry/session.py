@@ -89,12 +89,3 @@ def file_system(spark: SparkSession, path: str):
     """Hadoop's file system of a path, and the path for its calls."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

@@ -4,6 +4,8 @@ a restart from the checkpoint."""
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import Window
@@ -83,3 +85,29 @@ def test_lineitem_stream_equals_batch(spark, tmp_path):
     _land(paths, landing, [1, 3])
     result = stream_daily_revenue(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"))
     assert_same_rows(result.collect(), daily_revenue(lines).collect())
+
+
+def test_stream_keeps_running_until_stopped(spark, tmp_path):
+    lines = spark.read.parquet(os.path.join(data_root(), "sf0.001", "wh_lineitem.parquet"))
+    paths = _pieces(lines, str(tmp_path / "pieces"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(paths, landing, [0])
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(stream_daily_revenue, spark, landing, out, str(tmp_path / "ck"), every="1 second")
+        try:
+            for i in range(1, PIECES):
+                _wait_for(lambda: os.path.exists(os.path.join(out, f"snapshot_batch={i - 1}", "_SUCCESS")))
+                _land(paths, landing, [i])
+            _wait_for(lambda: os.path.exists(os.path.join(out, f"snapshot_batch={PIECES - 1}", "_SUCCESS")))
+            _wait_for(lambda: len(os.listdir(out)) == 2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_same_rows(result.result(timeout=60).collect(), daily_revenue(lines).collect())
+
+
+def _wait_for(done, seconds=60):
+    end = time.monotonic() + seconds
+    while not done():
+        assert time.monotonic() < end, "the stream made no progress"
+        time.sleep(0.1)
