@@ -3,55 +3,81 @@
 Each source's documents are put into random order and cut into blocks of about equal size.
 With share w, block number j (from 0) is released at slot j / w, rounded down, and due at slot (j + 1) / w,
 rounded up. The released block with the earliest deadline takes each slot, so at every slot each
-source is less than one block away from its share of the slots so far. Shares are fractions of a
-common period, after which the order of sources repeats; only one period is worked out, and every
-block's slot follows from it by arithmetic.
+source is less than one block away from its share of the slots so far, however long the stream is.
+One task works out the slots in order, a few microseconds for each block; it never sees a document.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import without
+from quarry.llm.storage import stored, without
 
-PERIOD = 2520
+# Shares are whole numbers of about this sum, so that slots are exact at any length.
+SHARES = 1 << 50
 MAX_SOURCES = 1000
 BLOCK_BYTES = 64 << 10
 PARTS = 1024
+# Up to so many slots, every executor gets the whole schedule.
+SENT_SLOTS = 4_000_000
 ADDED = ["turn", "slot", "release", "deadline", "place"]
 
 
-def quotas(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Slots of each source in a period: at least one each, in all ``period``, close to its weight."""
+def quotas(weights: dict[str | None, float], period: int = SHARES) -> dict[str | None, int]:
+    """Each source's share as a whole number, in all about ``period``."""
     total = sum(weights.values())
-    exact = {source: weight / total * period for source, weight in weights.items()}
-    slots = {source: max(1, int(share)) for source, share in exact.items()}
-    order = sorted(exact, key=lambda source: (slots[source] - exact[source], source is None, source or ""))
-    while sum(slots.values()) != period:
-        step = 1 if sum(slots.values()) < period else -1
-        for source in order if step > 0 else reversed(order):
-            if sum(slots.values()) != period and slots[source] + step >= 1:
-                slots[source] += step
-    return slots
-
-
-def schedule(slots: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, block, slot) for one period, by earliest deadline among released blocks."""
-    period = sum(slots.values())
-    released: list[list] = [[] for _ in range(period)]
-    for number, (source, share) in enumerate(slots.items()):
-        for block in range(share):
-            released[block * period // share].append((-(-(block + 1) * period // share), number, block, source))
-    waiting, order = [], []
-    for slot in range(period):
-        for block in released[slot]:
-            heapq.heappush(waiting, block)
-        _, _, block, source = heapq.heappop(waiting)
-        order.append((source, block, slot))
-    return order
+    return {source: max(1, round(weight / total * period)) for source, weight in weights.items()}
+
+
+def schedule(shares: dict[str | None, int], length: int | None = None) -> Iterator[tuple[str | None, int, int]]:
+    """(source, block, slot) for ``length`` slots, by earliest deadline among released blocks. By
+    default as many slots as the shares' sum, after which the order of sources repeats."""
+    total, count = sum(shares.values()), len(shares)
+    sources, share, given = list(shares), list(shares.values()), [0] * count
+    # Slot and source as one number: the deadlines of released blocks, and the releases of later ones.
+    waiting = [-(-total // share[i]) * count + i for i in range(count)]
+    heapq.heapify(waiting)
+    later: list[int] = []
+    for slot in range(total if length is None else length):
+        while later and later[0] < (slot + 1) * count:
+            i = heapq.heappop(later) % count
+            heapq.heappush(waiting, -(-(given[i] + 1) * total // share[i]) * count + i)
+        i = heapq.heappop(waiting) % count
+        yield sources[i], given[i], slot
+        given[i] += 1
+        heapq.heappush(later, given[i] * total // share[i] * count + i)
+
+
+def slots_of(sources: DataFrame) -> DataFrame:
+    """The whole stream's slots from each source's weight and number of blocks: source (as s),
+    block, turn, slot, release and deadline."""
+    names = ["s", "block", "turn", "slot", "release", "deadline"]
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in batch.to_pylist()),
+                      key=lambda row: (row["source"] is None, row["source"] or ""))
+        shares = quotas({row["source"]: row["weight"] for row in rows})
+        blocks = {row["source"]: row["blocks"] for row in rows}
+        total = sum(shares.values())
+        length = max((-(-blocks[source] * total // share) for source, share in shares.items()), default=0)
+        found: list[tuple] = []
+        for source, number, slot in schedule(shares, length):
+            turn, block = divmod(number, blocks[source])
+            found.append((source, block, turn, slot, number * total // shares[source],
+                          -(-(number + 1) * total // shares[source])))
+            if len(found) == 1 << 16 or slot == length - 1:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(
+                        zip(*found), [pa.string(), pa.int64(), pa.int32(), *[pa.int64()] * 3])], names)
+                found = []
+
+    return sources.select("source", "weight", "blocks").repartition(1).mapInArrow(
+        dealt, "s string, block long, turn int, slot long, release long, deadline long")
 
 
 def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.8,
@@ -61,54 +87,47 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, smoot
     The stream lasts until the source that needs longest has given all its blocks once; the
     others start over as often as that takes, so every document occurs at least once and the whole
     stream has the target shares. Without ``weights``, a source's weight is its size to the power
-    ``smoothing``, which lifts small sources. Sources without a given weight are an error.
+    ``smoothing``, which lifts small sources. Sources without a given weight above 0 are an error.
 
     Added: ``turn`` (how often the document came before), ``slot``, ``release`` and ``deadline`` of its
     block, ``place`` in the block. NULL is a source like any other; NULL and empty texts have a
     little size, so they fill blocks too. Columns of the added names are replaced.
     """
     spark = docs.sparkSession
-    docs = without(docs, *ADDED, "size", "part", "before", "block", "blocks", "quota", "needed", "spot", "key")
+    docs = without(docs, *ADDED, "size", "part", "before", "block", "start", "at", "key", "s", "p")
     docs = (docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16)
             .withColumn("key", F.xxhash64("doc_id", "text", F.lit(seed)))
             .withColumn("part", F.pmod("key", F.lit(PARTS))))
     # Sizes before each part of a source, so that no window spans a whole source.
-    parts = docs.groupBy("source", "part").agg(F.sum("size").alias("size"))
-    parts = parts.withColumn("before", F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size"))
-    found = parts.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    sizes = {row["source"]: row["size"] for row in sorted(found, key=lambda r: (r["source"] is None, r["source"] or ""))}
+    parts = stored(docs.groupBy("source", "part").agg(F.sum("size").alias("size")), "source-sizes")
+    sources = (parts.groupBy("source").agg(F.sum("size").alias("size"))
+               .withColumn("blocks", F.ceil(F.col("size") / block_bytes)))
     if weights is None:
-        weights = {source: size ** smoothing for source, size in sizes.items()}
-    slots = quotas({source: weights[source] for source in sizes}) if sizes else {}
-    blocks = {source: -(-size // block_bytes) for source, size in sizes.items()}
-    length = max((blocks[source] / share for source, share in slots.items()), default=0)
-    table = spark.createDataFrame(
-        [(s, blocks[s], share, max(blocks[s], int(length * share))) for s, share in slots.items()],
-        "source string, blocks long, quota long, needed long")
-    spots = spark.createDataFrame(schedule(slots) if slots else [], "source string, spot long, slot_in_period long")
+        sources = sources.withColumn("weight", F.pow("size", F.lit(float(smoothing))))
+    else:
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "s string, weight double")
+        sources = sources.join(given, F.col("source").eqNullSafe(F.col("s")), "left")
+    found = sources.agg(
+        F.count("*").alias("sources"), F.count_if(F.col("weight") > 0).alias("weighted"),
+        (F.sum("weight") * F.max(F.when(F.col("weight") > 0, F.col("blocks") / F.col("weight")))).alias("slots")).first()
+    if found["sources"] > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
+    if found["weighted"] < found["sources"]:
+        raise ValueError("every source needs a weight above 0")
+    slots = slots_of(sources)
+    if (found["slots"] or 0) <= SENT_SLOTS:
+        slots = F.broadcast(slots)
 
     order = Window.partitionBy("source", "part").orderBy("key", "doc_id", "text")
-    joined = parts.select(F.col("source").alias("s"), F.col("part").alias("p"), "before")
+    before = (parts.withColumn("before", F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size"))
+              .select(F.col("source").alias("s"), F.col("part").alias("p"), "before"))
     docs = (docs.withColumn("start", F.sum("size").over(order) - F.col("size"))
-            .join(joined, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))).drop("s", "p")
+            .join(before, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))).drop("s", "p")
             .withColumn("start", F.col("start") + F.col("before"))
-            .withColumn("block", F.floor(F.col("start") / block_bytes))
-            .withColumn("place", F.col("start") - F.col("block") * block_bytes))
-    table, spots = table.withColumnRenamed("source", "s"), spots.withColumnRenamed("source", "s")
-    docs = docs.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    turns = F.ceil((F.col("needed") - F.col("block")) / F.col("blocks")).cast("int") - 1
-    docs = (docs.withColumn("turn", F.explode(F.sequence(F.lit(0), F.greatest(turns, F.lit(0)))))
-            .withColumn("number", F.col("block") + F.col("turn") * F.col("blocks"))
-            .withColumn("wanted", F.col("number") % F.col("quota")))
-    docs = docs.join(F.broadcast(spots), F.col("source").eqNullSafe(F.col("s")) & (F.col("wanted") == F.col("spot")))
-    period = sum(slots.values()) or 1
-    return (docs.withColumn("slot", F.floor(F.col("number") / F.col("quota")) * period + F.col("slot_in_period"))
-            .withColumn("release", F.floor(F.col("number") * period / F.col("quota")))
-            .withColumn("deadline", F.ceil((F.col("number") + 1) * period / F.col("quota")))
-            .drop("s", "size", "key", "part", "start", "before", "block", "blocks", "quota", "needed", "number",
-                  "wanted", "spot", "slot_in_period"))
+            .withColumn("at", F.floor(F.col("start") / block_bytes))
+            .withColumn("place", F.col("start") - F.col("at") * block_bytes))
+    return (docs.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("at") == F.col("block")))
+            .drop("s", "size", "key", "part", "start", "before", "at", "block"))
 
 
 def in_stream_order(mix: DataFrame) -> DataFrame:
