@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage reads what the one before it wrote and returns the columns of the documents table; the
-last returns the pieces of the packed sequences with their token ids.
+Each stage reads what the one before it wrote and returns the columns of the documents table, source mixing
+also each document's slot in the stream; the last returns the pieces of the packed sequences with their token ids.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from quarry.llm.mixing import in_stream_order, mixed
 from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.packing import byte_vocabulary, pack_documents
 from quarry.llm.repeated_passages import without_repeats
-from quarry.llm.storage import stored
+from quarry.llm.storage import stored, without
 from quarry.llm.toxicity import fit_examples, score_toxicity
 
 
@@ -42,12 +42,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents in the order of the mixed stream; those of small sources come again."""
-    return in_stream_order(mixed(docs)).select(*docs.columns)
+    return in_stream_order(mixed(docs)).select(*without(docs, "slot").columns, "slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, packed into training sequences."""
-    return pack_documents(docs, byte_vocabulary())
+    """Token ids of all documents, packed into training sequences along the mixed stream."""
+    return pack_documents(docs, byte_vocabulary(), slot="slot")
 
 
 STAGES = [

@@ -131,8 +131,9 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, smoot
 
 
 def in_stream_order(mix: DataFrame) -> DataFrame:
-    """The mixed documents in the order of the stream, over partitions of consecutive slots."""
-    return mix.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").drop(*ADDED)
+    """The mixed documents and their ``slot`` in the order of the stream, over partitions of consecutive slots."""
+    return (mix.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
+            .drop(*(name for name in ADDED if name != "slot")))
 
 
 def mixed_order(spark: SparkSession, folder: str) -> DataFrame:

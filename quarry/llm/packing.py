@@ -1,7 +1,7 @@
 """Packing of tokenised documents into training sequences of bounded length.
 
-Documents are tokenised and cut into pieces of at most one sequence. A hash deals the pieces
-into random groups of bounded size, and each group is packed on its own by first-fit
+Documents are tokenised and cut into pieces of at most one sequence. The pieces go to groups of
+bounded size, at random or along a stream of documents, and each group is packed on its own by first-fit
 decreasing: the longest piece first, each into the first sequence with room. A tournament tree over
 the sequences' free space finds that sequence in logarithmic time.
 """
@@ -56,7 +56,7 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 def tokenised_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE) -> DataFrame:
-    """Cut every document's ids into pieces of at most ``capacity``: doc_id, start, length,
+    """Cut every document's ids into pieces of at most ``capacity``: doc_id, slot, start, length,
     ids (little-endian unsigned 32-bit) and doc_tokens. NULL and empty texts have one id."""
     with open(vocabulary_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -72,34 +72,44 @@ def tokenised_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = SEQU
                     starts.append(start)
                     ids.append(tokens[start:start + capacity].tobytes())
                     totals.append(len(tokens))
+            rows = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
+                [batch.column("doc_id").take(rows), batch.column("slot").take(rows), pa.array(starts, pa.int64()),
                  pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(totals, pa.int64())], ["doc_id", "start", "length", "ids", "doc_tokens"])
+                 pa.array(totals, pa.int64())], ["doc_id", "slot", "start", "length", "ids", "doc_tokens"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("slot").cast("long").alias("slot"), "text")
+            .mapInArrow(cut, "doc_id bigint, slot bigint, start bigint, length bigint, ids binary, doc_tokens bigint"))
 
 
 def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE,
-                   group_bytes: int = GROUP_BYTES, seed: int = 0) -> DataFrame:
+                   group_bytes: int = GROUP_BYTES, seed: int = 0, slot: str | None = None) -> DataFrame:
     """Pack whole documents into sequences: the pieces of ``tokenised_pieces`` with sequence_id
     and offset. Each sequence is gapless from offset 0.
 
     Groups hold about ``group_bytes`` of text, so a task's memory does not grow with the corpus.
     Repeated rows are packed as often as they occur; an empty table gives no rows.
+
+    ``slot`` names the column with each row's place in a stream, counted from 0, with about as much text
+    in every slot. Each group then takes consecutive slots and sequence ids follow the stream, so
+    what is more than a group apart there stays apart. Without it, groups are random.
     """
+    docs = docs.withColumn("slot", F.col(slot) if slot else F.lit(None))
     groups = group_count(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 8, group_bytes)
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("length", "ascending")])
+        group = group.sort_by([("slot", "ascending"), ("doc_id", "ascending"), ("start", "ascending"), ("length", "ascending")])
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), capacity)
         ids = (group["part"][0].as_py() << 32) + bins
-        return group.drop_columns("part").append_column("sequence_id", pa.array(ids)).append_column(
+        return group.drop_columns(["part", "slot"]).append_column("sequence_id", pa.array(ids)).append_column(
             "offset", pa.array(offsets))
 
     pieces = tokenised_pieces(docs, vocabulary_file, capacity)
-    part = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens", F.crc32("ids"), F.lit(seed)), F.lit(groups))
+    if slot:
+        slots = (docs.agg(F.max("slot")).first()[0] or 0) + 1
+        part = F.floor(F.col("slot") * groups / slots)
+    else:
+        part = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens", F.crc32("ids"), F.lit(seed)), F.lit(groups))
     return pieces.withColumn("part", part).groupBy("part").applyInArrow(
         pack, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
               "sequence_id bigint, offset bigint")
