@@ -20,7 +20,8 @@ from quarry.llm.storage import group_count, schema_with, without
 from quarry.llm.words import batches_of, shingle_hashes, split_words, word_hashes
 
 SHINGLE = 5
-KEPT_SHARE = 1 / 16
+# High enough that texts of twenty words keep several hashes.
+KEPT_SHARE = 1 / 2
 
 
 def sketch_arrays(texts: pa.Array, kept_share: float) -> pa.Array:
