@@ -20,7 +20,6 @@ from quarry.llm.storage import stored, without
 
 # Shares are whole numbers of about this sum, so that slots are exact at any length.
 SHARES = 1 << 50
-MAX_SOURCES = 1000
 BLOCK_BYTES = 64 << 10
 PARTS = 1024
 # Up to so many slots, every executor gets the whole schedule.
@@ -110,8 +109,6 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, smoot
     found = sources.agg(
         F.count("*").alias("sources"), F.count_if(F.col("weight") > 0).alias("weighted"),
         (F.sum("weight") * F.max(F.when(F.col("weight") > 0, F.col("blocks") / F.col("weight")))).alias("slots")).first()
-    if found["sources"] > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
     if found["weighted"] < found["sources"]:
         raise ValueError("every source needs a weight above 0")
     slots = slots_of(sources)
