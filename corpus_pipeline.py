@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.mixing import in_stream_order, mixed
-from quarry.llm.near_duplicates import near_duplicate_groups
+from quarry.llm.near_duplicates import add_fingerprints, near_duplicate_groups
 from quarry.llm.packing import byte_vocabulary, pack_documents
 from quarry.llm.repeated_passages import without_repeats
 from quarry.llm.storage import stored, without
@@ -26,10 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group. Documents without an id
-    stay; fully repeated ones stay once."""
+    stay; fully repeated ones stay once. Of texts that share an id, only the copies go."""
     groups = near_duplicate_groups(docs, shingle=4, max_bits=4)
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    later = groups.where("doc_id != component_id").select("doc_id", "fingerprint").distinct()
+    kept = add_fingerprints(docs, shingle=4).join(later, ["doc_id", "fingerprint"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
