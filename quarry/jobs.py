@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.cleaning import cleaned_trips, load_trips
 from quarry.operators.dedupe import drop_exact_repeats
 from quarry.operators.integrity import warehouse_integrity
-from quarry.plans import analytics, lineitem, models, trip_quality, trips, warehouse
+from quarry.plans import analytics, lineitem, models, publish, sales_mart, trip_movements, trip_quality, trips, warehouse
 from quarry.plans.orders import current_orders, init_order_store, merge_order_changes
 from quarry.session import new_run_folder
 from quarry.sources.catalog import publish_table
@@ -301,6 +301,28 @@ def supplier_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.supplier_revenue_rank(_tables(spark, folder))
 
 
+# Trips of several months together.
+
+def _cleaned_months(spark: SparkSession, folder: str) -> DataFrame:
+    months = [read_table(spark, folder, name) for name in ("taxi_trips_raw", "taxi_trips_feb")]
+    return cleaned_trips(months[0].unionByName(months[1]))
+
+
+def driver_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's trips in shifts: span, trips, driving time, distance and takings."""
+    return trip_movements.driver_shifts(_cleaned(spark, folder))
+
+
+def trip_cell_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and takings between all pairs of map cells."""
+    return trip_movements.cell_flows(_cleaned_months(spark, folder))
+
+
+def trip_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup day: trips with an impossible speed, or with a distance but no duration."""
+    return trip_movements.speed_outliers(_cleaned_months(spark, folder))
+
+
 # Orders and lineitem publishing.
 
 def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,6 +345,19 @@ def lineitem_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     return lineitem.rows_per_ship_month(spark, path)
 
 
+def warehouse_consistent_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the warehouse rows that keep every rule, quarantine the rest; rows per table and outcome."""
+    return publish.publish_consistent(spark, _tables(spark, folder), "warehouse_consistent",
+                                      new_run_folder(spark, "consistent-warehouse"))
+
+
+def sales_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the consistent warehouse, then build one wide sales table from it."""
+    run = new_run_folder(spark, "sales-mart")
+    publish.publish_consistent(spark, _tables(spark, folder), "sales_source", run)
+    return sales_mart.build_sales_mart(spark, publish.published_tables(spark, "sales_source"), "sales.lines", run)
+
+
 # Models.
 
 def tip_amount_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,3 +101,58 @@ def _load_report_sql() -> str:
 
 
 WAREHOUSE_LOAD_REPORT_SQL = _load_report_sql()
+
+
+def _outcomes_sql() -> str:
+    """Outcome of every row of the eight tables, parents first; ``judged_<table>`` numbers equal rows by ``copy``."""
+    ctes = []
+    for table in WAREHOUSE_TABLES:
+        src = WAREHOUSE_FILES[table]
+        columns = WAREHOUSE_COLUMNS[table]
+        names = ", ".join(c for c, _, _, _ in columns)
+        is_null = " OR ".join(f"{c} IS NULL" for c, _, _, _ in columns if c not in NULLABLE)
+        too_long = " OR ".join(f"length({c}) > {w}" for c, _, w, _ in columns if w is not None)
+        key = PRIMARY_KEYS[table]
+        same_key = " AND ".join(f"v.{c} = r.{c}" for c in key)
+        orphan = " OR ".join(
+            f"NOT EXISTS (SELECT 1 FROM published_{parent} p WHERE "
+            + " AND ".join(f"p.{p} = r.{c}" for c, p in zip(child_cols, parent_cols)) + ")"
+            for child, child_cols, parent, parent_cols in FOREIGN_KEYS if child == table) or "false"
+        ctes.append(f"variants_{table} AS (SELECT {', '.join(key)}, count(*) AS variants "
+                    f"FROM (SELECT DISTINCT {names} FROM {src}) GROUP BY {', '.join(key)})")
+        ctes.append(f"numbered_{table} AS (SELECT *, row_number() OVER (PARTITION BY {names}) AS copy FROM {src})")
+        ctes.append(
+            f"judged_{table} AS (SELECT r.*, CASE WHEN {is_null} THEN 'null_column' WHEN {too_long} THEN 'too_long' "
+            f"WHEN (SELECT max(variants) FROM variants_{table} v WHERE {same_key}) > 1 THEN 'key_conflict' "
+            f"WHEN copy > 1 THEN 'repeated_row' WHEN {orphan} THEN 'orphan' ELSE 'published' END AS outcome "
+            f"FROM numbered_{table} r)")
+        ctes.append(f"published_{table} AS (SELECT {names} FROM judged_{table} WHERE outcome = 'published')")
+    return "WITH " + ",\n".join(ctes)
+
+
+WAREHOUSE_OUTCOMES_CTE = _outcomes_sql()
+
+CONSISTENT_PUBLISH_SQL = WAREHOUSE_OUTCOMES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, o.outcome, count(j.outcome) AS rows FROM (VALUES ('null_column'), ('too_long'), "
+    f"('key_conflict'), ('repeated_row'), ('orphan'), ('published')) o(outcome) "
+    f"LEFT JOIN judged_{table} j ON j.outcome = o.outcome GROUP BY o.outcome"
+    for table in WAREHOUSE_TABLES)
+
+SALES_MART_SQL = WAREHOUSE_OUTCOMES_CTE + """
+SELECT l_orderkey, l_linenumber, o_orderdate, o_orderpriority, l_shipdate, l_shipmode, o_custkey, c_mktsegment,
+       cn.n_name AS cust_nation, cr.r_name AS cust_region, l_partkey, p_brand, p_type, l_suppkey,
+       sn.n_name AS supp_nation, sr.r_name AS supp_region, l_quantity,
+       CAST(l_extendedprice * (1 - l_discount) AS DECIMAL(38,4)) AS revenue,
+       CAST(l_extendedprice * (1 - l_discount) * (1 + l_tax) AS DECIMAL(38,6)) AS charge,
+       CAST(l_extendedprice * (1 - l_discount) - ps_supplycost * l_quantity AS DECIMAL(38,4)) AS profit
+FROM published_lineitem
+JOIN published_orders ON l_orderkey = o_orderkey
+JOIN published_customer ON o_custkey = c_custkey
+JOIN published_nation cn ON c_nationkey = cn.n_nationkey
+JOIN published_region cr ON cn.n_regionkey = cr.r_regionkey
+JOIN published_partsupp ON l_partkey = ps_partkey AND l_suppkey = ps_suppkey
+JOIN published_part ON ps_partkey = p_partkey
+JOIN published_supplier ON ps_suppkey = s_suppkey
+JOIN published_nation sn ON s_nationkey = sn.n_nationkey
+JOIN published_region sr ON sn.n_regionkey = sr.r_regionkey
+"""

@@ -114,3 +114,37 @@ PAYMENT_DAILY_MIX_SQL = CLEANED_TRIPS_CTE + (
     " SELECT CAST(pickup_datetime AS DATE) AS pickup_date, payment_type, count(*) AS trips,"
     " CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_amount, CAST(sum(tip_amount) AS DECIMAL(20,2)) AS tip_amount"
     " FROM cleaned GROUP BY 1, 2) daily")
+
+DRIVER_SHIFTS_SQL = CLEANED_TRIPS_CTE + """,
+marked AS (SELECT *, coalesce(pickup_datetime - lag(pickup_datetime) OVER w > INTERVAL 4 HOUR, true) AS starts
+  FROM cleaned WINDOW w AS (PARTITION BY hack_license ORDER BY pickup_datetime)),
+numbered AS (SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END)
+  OVER (PARTITION BY hack_license ORDER BY pickup_datetime, starts DESC ROWS UNBOUNDED PRECEDING) AS shift FROM marked)
+SELECT hack_license, min(pickup_datetime) AS shift_start, max(pickup_datetime) AS last_pickup, count(*) AS trips,
+       sum(trip_time_in_secs) AS driving_secs, CAST(sum(trip_distance) AS DECIMAL(20,2)) AS trip_distance,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_amount
+FROM numbered GROUP BY hack_license, shift"""
+
+_BOTH_MONTHS_CTE = CLEANED_TRIPS_CTE.replace(
+    "FROM taxi_trips_raw", "FROM (SELECT * FROM taxi_trips_raw UNION ALL BY NAME SELECT * FROM taxi_trips_feb)")
+
+
+def _cell(c: str, limit: int) -> str:
+    value = f"TRY_CAST({c} AS DECIMAL(38,18))"
+    usable = f"regexp_full_match({c}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)') AND {value} <> 0 AND abs({value}) <= {limit}"
+    return f"CASE WHEN {usable} THEN CAST(floor({value} * 100) AS DECIMAL(18,0)) * 0.01 END"
+
+
+TRIP_CELL_FLOWS_SQL = _BOTH_MONTHS_CTE + f""",
+placed AS (SELECT *, {_cell('pickup_longitude', 180)} AS pickup_lon, {_cell('pickup_latitude', 90)} AS pickup_lat,
+  {_cell('dropoff_longitude', 180)} AS dropoff_lon, {_cell('dropoff_latitude', 90)} AS dropoff_lat FROM cleaned)
+SELECT pickup_lon, pickup_lat, dropoff_lon, dropoff_lat, count(*) AS trips, sum(total_amount) AS total_amount,
+       {half_up('sum(trip_time_in_secs)', 'count(trip_time_in_secs)')} AS avg_secs
+FROM placed WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL
+GROUP BY pickup_lon, pickup_lat, dropoff_lon, dropoff_lat"""
+
+TRIP_SPEED_OUTLIERS_SQL = _BOTH_MONTHS_CTE + """
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+       count(*) FILTER (WHERE trip_distance > 0 AND trip_time_in_secs <= 0) AS no_duration,
+       count(*) FILTER (WHERE trip_time_in_secs > 0 AND trip_distance * 36 > trip_time_in_secs) AS too_fast
+FROM cleaned GROUP BY 1"""
