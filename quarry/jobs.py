@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.cleaning import cleaned_trips, load_trips
 from quarry.operators.dedupe import drop_exact_repeats
+from quarry.operators.history import order_history
 from quarry.operators.integrity import warehouse_integrity
 from quarry.plans import analytics, lineitem, models, publish, sales_mart, trip_movements, trip_quality, trips, warehouse
 from quarry.plans.orders import current_orders, init_order_store, merge_order_changes
@@ -333,6 +334,12 @@ def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return current_orders(spark, store)
 
 
+def orders_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past and present state of each order, with the time span in which it held."""
+    t = _tables(spark, folder)
+    return order_history(t["orders"], t["order_updates"])
+
+
 def lineitem_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split lineitem into published and quarantined rows; returns the quarantine."""
     return lineitem.quarantine_lineitem(spark, _tables(spark, folder), new_run_folder(spark, "lineitem"))
