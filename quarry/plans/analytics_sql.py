@@ -81,7 +81,13 @@ SELECT CAST(extract(year FROM l_shipdate) AS INTEGER) AS ship_year, CAST(extract
 FROM wh_lineitem GROUP BY 1, 2
 """
 
-LINEITEM_ROWS_SQL = "SELECT * FROM wh_lineitem"
+# Lines loaded from text files, where NULL text is an empty field and comes back as ''.
+LOADED_LINEITEM_SQL = """
+SELECT l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedprice, l_discount, l_tax,
+       coalesce(l_returnflag, ''), coalesce(l_linestatus, ''), l_shipdate, l_commitdate, l_receiptdate,
+       coalesce(l_shipinstruct, ''), coalesce(l_shipmode, ''), coalesce(l_comment, '')
+FROM wh_lineitem
+"""
 
 DAILY_REVENUE_SQL = f"""
 SELECT l_shipdate, count(*) AS lines, CAST(sum({NET}) AS DECIMAL(38,4)) AS revenue FROM wh_lineitem GROUP BY l_shipdate

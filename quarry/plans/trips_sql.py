@@ -148,3 +148,10 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
        count(*) FILTER (WHERE trip_distance > 0 AND trip_time_in_secs <= 0) AS no_duration,
        count(*) FILTER (WHERE trip_time_in_secs > 0 AND trip_distance * 36 > trip_time_in_secs) AS too_fast
 FROM cleaned GROUP BY 1"""
+
+TRIP_REPORTS_SQL = CLEANED_TRIPS_CTE + f"""
+SELECT 'avg_fare' AS report, '' AS item, {_mean('total_amount')} AS value FROM cleaned
+UNION ALL SELECT 'max_total_amount', '', max(total_amount) FROM cleaned
+UNION ALL SELECT 'min_total_amount', '', min(total_amount) FROM cleaned
+UNION ALL SELECT * FROM (SELECT 'top_driver', hack_license, count(*) FROM cleaned GROUP BY hack_license ORDER BY count(*) DESC, hack_license LIMIT 1)
+UNION ALL SELECT 'avg_tip', payment_type, {_mean('tip_amount')} FROM cleaned GROUP BY payment_type"""

@@ -35,15 +35,12 @@ DELIMITED_OPTIONS = {
 }
 
 
-def conform_delimited(df: DataFrame, table: str, keep: tuple[str, ...] = (),
-                      empty_text_as_null: bool = False) -> DataFrame:
-    """Declared columns in order; empty text fields as ``''`` (or left NULL with
-    ``empty_text_as_null``, so a NULL written as an empty field comes back NULL); ``keep``
-    columns pass through."""
+def conform_delimited(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Declared columns in order; empty text fields as ``''``; ``keep`` columns pass through."""
     cols = []
     for f in warehouse_schema(table).fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType) and not empty_text_as_null:
+        if isinstance(f.dataType, T.StringType):
             c = F.coalesce(c, F.lit(""))
         cols.append(c.alias(f.name))
     return df.select(*cols, *keep)
