@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored, without
+from quarry.llm.storage import carrying, stored
 
 # Shares are whole numbers of about this sum, so that slots are exact at any length.
 SHARES = 1 << 50
+# The least size of a block. In large corpora there are about so many blocks, and they are larger.
 BLOCK_BYTES = 64 << 10
-PARTS = 1024
-# Up to so many slots, every executor gets the whole schedule.
-SENT_SLOTS = 4_000_000
+BLOCKS = 1_000_000
+PART_BYTES = 32 << 20
 ADDED = ["turn", "slot", "release", "deadline", "place"]
 
 
@@ -79,8 +79,9 @@ def slots_of(sources: DataFrame) -> DataFrame:
         dealt, "s string, block long, turn int, slot long, release long, deadline long")
 
 
+@carrying("doc_id", "text", "source")
 def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.8,
-          seed: int = 0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+          seed: int = 0, block_bytes: int | None = None) -> DataFrame:
     """Mix all documents to target weights per ``source`` and add where each one comes.
 
     The stream lasts until the source that needs longest has given all its blocks once; the
@@ -90,13 +91,16 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, smoot
 
     Added: ``turn`` (how often the document came before), ``slot``, ``release`` and ``deadline`` of its
     block, ``place`` in the block. NULL is a source like any other; NULL and empty texts have a
-    little size, so they fill blocks too. Columns of the added names are replaced.
+    little size, so they fill blocks too; repeated rows follow each other. Columns of the added names are replaced.
+
+    By default the blocks' size follows that of the corpus, so the schedule stays short.
     """
     spark = docs.sparkSession
-    docs = without(docs, *ADDED, "size", "part", "before", "block", "start", "at", "key", "s", "p")
-    docs = (docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16)
-            .withColumn("key", F.xxhash64("doc_id", "text", F.lit(seed)))
-            .withColumn("part", F.pmod("key", F.lit(PARTS))))
+    docs = docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16)
+    corpus = docs.agg(F.sum("size")).first()[0] or 0
+    block_bytes = block_bytes or max(BLOCK_BYTES, corpus // BLOCKS)
+    docs = (docs.withColumn("key", F.xxhash64("doc_id", "text", F.lit(seed)))
+            .withColumn("part", F.pmod("key", F.lit(1 + corpus // PART_BYTES))))
     # Sizes before each part of a source, so that no window spans a whole source.
     parts = stored(docs.groupBy("source", "part").agg(F.sum("size").alias("size")), "source-sizes")
     sources = (parts.groupBy("source").agg(F.sum("size").alias("size"))
@@ -106,16 +110,14 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, smoot
     else:
         given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "s string, weight double")
         sources = sources.join(given, F.col("source").eqNullSafe(F.col("s")), "left")
-    found = sources.agg(
-        F.count("*").alias("sources"), F.count_if(F.col("weight") > 0).alias("weighted"),
-        (F.sum("weight") * F.max(F.when(F.col("weight") > 0, F.col("blocks") / F.col("weight")))).alias("slots")).first()
-    if found["weighted"] < found["sources"]:
+    if not sources.where("weight IS NULL OR weight <= 0").isEmpty():
         raise ValueError("every source needs a weight above 0")
-    slots = slots_of(sources)
-    if (found["slots"] or 0) <= SENT_SLOTS:
-        slots = F.broadcast(slots)
+    # Stored, the schedule's size is known, and Spark sends it to all executors only where it is small.
+    slots = stored(slots_of(sources), "schedule")
 
-    order = Window.partitionBy("source", "part").orderBy("key", "doc_id", "text")
+    # By row, since equal rows would otherwise all start where the first one does.
+    order = (Window.partitionBy("source", "part").orderBy("key", "doc_id", "text")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = (parts.withColumn("before", F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size"))
               .select(F.col("source").alias("s"), F.col("part").alias("p"), "before"))
     docs = (docs.withColumn("start", F.sum("size").over(order) - F.col("size"))

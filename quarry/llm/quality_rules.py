@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored, without
+from quarry.llm.storage import carrying, stored, without
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -28,6 +28,7 @@ def _count(text: Column, characters: str) -> Column:
     return F.char_length(text) - F.char_length(rest)
 
 
+@carrying("text")
 def measured(docs: DataFrame) -> DataFrame:
     """Add the measures of each whole text, as bigint; NULL texts have no words.
 
@@ -35,7 +36,6 @@ def measured(docs: DataFrame) -> DataFrame:
     text, the first occurrence included; ``n_dup_lines`` the lines with a word that equal an
     earlier line. Columns of the added names are replaced.
     """
-    docs = without(docs, *MEASURES, "whole", "words", "runs", "ranked")
     text = F.coalesce("text", F.lit(""))
     spaced = text
     for space in "\t\n\x0b\x0c\r":

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import group_count, schema_with, stored, without
+from quarry.llm.storage import carrying, group_count, schema_with, stored
 from quarry.llm.words import Words, batches_of, joined, shingle_hashes, split_words, word_hashes
 
 WINDOW = 50
@@ -165,6 +165,7 @@ def earlier_windows(text: bytes, ids: np.ndarray) -> Iterator[tuple[int, int, in
             return
 
 
+@carrying("doc_id", "text")
 def without_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Cut every word out of ``text`` that a window covers whose words also occur, as a window, in a
     document with a smaller ``doc_id``. Adds ``n_words`` (before) and ``n_removed``.
@@ -174,7 +175,6 @@ def without_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     last ones and never as earlier ones; rows with equal ids leave each other alone. Columns of
     the added names are replaced.
     """
-    docs = without(docs, "n_words", "n_removed", "chunk")
     common = docs.sparkSession.sparkContext.broadcast(common_runs(docs))
     docs, chunks = in_chunks(docs, chunk_bytes)
     buckets = 3 * chunks  # packed strings hold about three times the words of the texts

@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import group_count, schema_with, shuffles_removed, without
+from quarry.llm.storage import carrying, group_count, schema_with, shuffles_removed
 from quarry.session import new_run_folder
 
 BUCKET_BYTES = 16 << 20
 
 
+@carrying("doc_id", "text")
 def shuffled(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (the row's place in it, gapless from 0).
 
@@ -25,7 +26,6 @@ def shuffled(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BU
     into a fixed order first, so a repeated task gives the same result. NULLs and repeated
     rows are shuffled like any others; columns of the added names are replaced.
     """
-    docs = without(docs, "shard", "slot", "bucket")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
     buckets = group_count(docs, size, bucket_bytes)
     docs = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(buckets)))
