@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ SEQUENCE = 2048
 END_OF_TEXT = 1
 GROUP_BYTES = 8 << 20
 # How the byte-level vocabulary cuts text before it merges bytes.
+ADDED = "<|endoftext|>"  # its id follows those of the merges
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -33,7 +34,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def vocabulary(ranks: bytes) -> tiktoken.Encoding:
     """A byte-level vocabulary from the lines of a rank file; kept for a worker's lifetime."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={ADDED: len(merges)})
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +63,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = SEQU
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary(ranks.value).encode_ordinary
+        encode = partial(vocabulary(ranks.value).encode, allowed_special="all")
         for batch in batches_of(batches, "text"):
             rows, starts, ids, totals = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
