@@ -25,7 +25,7 @@ KEPT_SHARE = 1 / 2
 
 
 def sketch_arrays(texts: pa.Array, kept_share: float) -> pa.Array:
-    """The sorted distinct hashes that each text keeps, as signed 64-bit numbers."""
+    """The sorted distinct hashes that each text keeps, by their last 31 bits: enough to tell a text's shingles apart."""
     words = split_words(texts)
     hashes, first = shingle_hashes(word_hashes(words), words.rows, SHINGLE)
     rows = np.repeat(np.arange(len(texts)), np.diff(first))
@@ -33,7 +33,7 @@ def sketch_arrays(texts: pa.Array, kept_share: float) -> pa.Array:
     full = np.flatnonzero(np.diff(first))
     if len(full):
         keep |= hashes == np.repeat(np.minimum.reduceat(hashes, first[full]), np.diff(first)[full])
-    rows, hashes = rows[keep], hashes[keep].view(np.int64)
+    rows, hashes = rows[keep], (hashes[keep] & np.uint64(0x7FFFFFFF)).astype(np.int32)
     order = np.lexsort((hashes, rows))
     rows, hashes = rows[order], hashes[order]
     new = np.ones(len(rows), bool)
@@ -43,7 +43,7 @@ def sketch_arrays(texts: pa.Array, kept_share: float) -> pa.Array:
 
 
 def add_sketches(docs: DataFrame, columns: dict[str, str], kept_share: float = KEPT_SHARE) -> DataFrame:
-    """Add a sketch (array of bigint) for each text column; ``columns`` maps text column to
+    """Add a sketch (array of int) for each text column; ``columns`` maps text column to
     sketch column. NULL and empty texts have empty sketches; columns of the added names are
     replaced. No shuffle."""
     docs = without(docs, *columns.values())
@@ -55,7 +55,7 @@ def add_sketches(docs: DataFrame, columns: dict[str, str], kept_share: float = K
                 [*batch.schema.names, *columns.values()])
 
     return docs.mapInArrow(sketched, schema_with(
-        docs, ", ".join(f"`{c}` array<bigint>" for c in columns.values())))
+        docs, ", ".join(f"`{c}` array<int>" for c in columns.values())))
 
 
 def containment(a: Column, b: Column) -> Column:
@@ -71,8 +71,8 @@ def merged(a: Column, b: Column) -> Column:
 
 
 def fingerprint_text(sketch: Column) -> Column:
-    """A sketch as text: 16 hexadecimal digits for each hash, in order."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    """A sketch as text: 8 hexadecimal digits for each hash, in order."""
+    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
 
 def with_next_text(docs: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
