@@ -153,7 +153,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, shard_size: int = SH
     """Links a > b that join all fingerprints within ``max_bits`` of each other, directly or
     over others; at most one per fingerprint and shard. ``prints`` has distinct fingerprints.
 
-    The trees come from a sample of bounded size; it decides only how evenly shards fill.
+    The trees come from a sample of bounded size; it decides only how evenly shards fill. A shard with many more members
+    than planned, such as a large family of near copies, is cut into blocks of members. Each block is a task of its own, and
+    all of the shard's fingerprints visit it.
     """
     radius = max_bits // len(SEGMENTS)
     leaves = min(MOST_SHARDS, max(1, -(-prints.count() // shard_size)))
@@ -178,8 +180,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, shard_size: int = SH
         a, b = a.view(np.int64), b.view(np.int64)
         return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
-    return (prints.mapInArrow(route, "shard bigint, home boolean, fingerprint bigint")
-            .groupBy("shard").applyInArrow(link, "a bigint, b bigint"))
+    routed = stored(prints.mapInArrow(route, "shard bigint, home boolean, fingerprint bigint"), "shards")
+    full = stored(routed.where("home").groupBy("shard").count().where(F.col("count") > 2 * shard_size)
+                  .select("shard", F.ceil(F.col("count") / shard_size).alias("blocks")), "full-shards")
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.pmod(F.xxhash64("fingerprint"), blocks) == F.col("block")
+    return (routed.join(full, "shard", "left").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+            .select("shard", "block", (F.col("home") & own).alias("home"), "fingerprint")
+            .groupBy("shard", "block").applyInArrow(link, "a bigint, b bigint"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
