@@ -13,12 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.labelled import fold
 from quarry.llm.storage import schema_with, without
 from quarry.llm.words import IN_TERM, LOWER, batches_of, mix, text_bytes
+from quarry.operators.topk import top_k_per_group
 
 MAX_EXAMPLES = 2000  # per language
 BUCKETS = 1 << 16
@@ -67,8 +68,11 @@ def learn_languages(docs: DataFrame, label: str = "lang", max_examples: int = MA
     hash of their id. Rows without id, text or label teach nothing."""
     labelled = docs.select("doc_id", F.col(label).alias("name")).where(
         F.col("doc_id").isNotNull() & F.col("text").isNotNull() & F.col("name").isNotNull() & (fold(F.col("doc_id"), folds) != 0))
-    first = Window.partitionBy("name").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.withColumn("n", F.row_number().over(first)).where(F.col("n") <= max_examples).select("doc_id", "name").distinct()
+    # Chosen among parts of each language first, so that no task sees one language's documents whole.
+    order = [F.xxhash64("doc_id"), F.asc("doc_id")]
+    parts = labelled.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(256)))
+    chosen = top_k_per_group(top_k_per_group(parts, ["name", "part"], order, max_examples), ["name"], order, max_examples)
+    chosen = chosen.select("doc_id", "name").distinct()
     examples = (docs.select("doc_id", "text", F.col(label).alias("label")).join(F.broadcast(chosen), "doc_id")
                 .where(F.col("label") == F.col("name")).select("name", "text"))
 
