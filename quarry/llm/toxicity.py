@@ -7,6 +7,9 @@ weight that each term has in a block. A text's best possible cosine with a block
 maxima, so blocks that cannot hold one of its nearest examples are skipped, and the cosines
 found are exact. The score is the share of toxic examples among the nearest, weighted by
 cosine.
+
+Most texts have none of these terms. They are compared with whole examples instead, over all words, and only examples that a
+text nearly repeats have a vote. So a copy of a toxic example is found whatever words it has.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from quarry.llm.words import IN_TERM, batches_of, mix, split_words, word_hashes
 
 MAX_EXAMPLES = 10_000
 BLOCK = 64
+PRIOR = 0.1  # votes for the usual label that near repeats have to outweigh
+NEAR = 0.5  # cosine over all words from which on a text repeats another in part
 
 
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,6 +42,89 @@ def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([rows, rows[long]]), np.concatenate([word_hashes(words), mix(start)])
 
 
+class WholeTexts:
+    """The toxic examples by all their words, and those clean ones that are like a toxic one."""
+
+    def __init__(self, texts: pa.Array, toxic: np.ndarray):
+        """``toxic``: the share of toxic labels among the copies of each text."""
+        self.known = np.zeros(0, np.uint64)
+        first = np.flatnonzero(toxic > 0)
+        self._index(texts, first)
+        alike = [first]
+        for start, part in _slices(texts):
+            clean = np.flatnonzero(toxic[start:start + len(part)] == 0)
+            alike.append(start + clean[np.unique(self.near(part.take(pa.array(clean)))[0])])
+        self._index(texts, np.concatenate(alike))
+
+    def _index(self, texts: pa.Array, chosen: np.ndarray) -> None:
+        self.examples = chosen
+        chosen_texts = texts.take(pa.array(chosen))
+        if not len(self.known):
+            found = [np.zeros(0, np.uint64), *(self._vectors(part)[1] for _, part in _slices(chosen_texts))]
+            self.known, holding = np.unique(np.concatenate(found), return_counts=True)
+            # Unknown words come last, and weigh as much as the rarest.
+            self.idf = np.log((1 + len(chosen)) / (1 + np.append(holding, 0))) + 1
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for start, part in _slices(chosen_texts):
+            rows, words, weights = self._vectors(part)
+            at = self._places(words)
+            parts.append((rows[at < len(self.known)] + start, at[at < len(self.known)], weights[at < len(self.known)]))
+        rows, at, weights = (np.concatenate(column) for column in zip(*parts))
+        order = np.argsort(at, kind="stable")
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
+        self.starts = np.searchsorted(at[order], np.arange(len(self.known) + 1))
+        self.most = np.zeros(len(self.known))
+        np.maximum.at(self.most, at, weights)
+
+    def _places(self, words: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.known, words)
+        return np.where(np.append(self.known, 0)[at] == words, at, len(self.known)) if len(self.known) else np.zeros(len(words), np.int64)
+
+    def _vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, hash and TF-IDF weight of each text's distinct words; every row's vector has length 1."""
+        words = split_words(texts, lower=True, in_word=IN_TERM)
+        rows, hashes = np.repeat(np.arange(len(texts)), np.diff(words.rows)), word_hashes(words)
+        order = np.lexsort((hashes, rows))
+        rows, hashes = rows[order], hashes[order]
+        new = np.flatnonzero(np.r_[np.ones(min(len(rows), 1), bool), (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])])
+        counts = np.diff(new, append=len(rows))
+        rows, hashes = rows[new], hashes[new]
+        weights = 1 + np.log(counts)
+        if len(self.known):
+            weights *= self.idf[self._places(hashes)]
+        return rows, hashes, weights / np.sqrt(np.bincount(rows, weights ** 2))[rows]
+
+    def near(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, example and cosine of all pairs with a cosine of at least ``NEAR``.
+
+        A text's most common words are left out at first, as far as they can't reach half of ``NEAR`` together. The other
+        words, with short lists of examples, rule out nearly all pairs.
+        """
+        rows, words, weights = self._vectors(texts)
+        at = self._places(words)
+        rows, at, weights = rows[at < len(self.known)], at[at < len(self.known)], weights[at < len(self.known)]
+        lengths = np.diff(self.starts)[at]
+        order = np.lexsort((-lengths, rows))
+        rows, at, weights, lengths = rows[order], at[order], weights[order], lengths[order]
+        bounds = np.cumsum(weights * self.most[at])
+        begins = np.searchsorted(rows, np.arange(len(texts)))
+        bounds -= np.append(0, bounds)[begins][rows]
+        late = bounds < NEAR / 2
+        left_out = np.bincount(rows[late], weights[late] * self.most[at[late]], len(texts))
+
+        def products(chosen: np.ndarray) -> np.ndarray:
+            n = lengths[chosen]
+            place = np.arange(n.sum()) + np.repeat(self.starts[at[chosen]] - (np.cumsum(n) - n), n)
+            pair = np.repeat(rows[chosen], n) * len(self.examples) + self.rows[place]
+            return np.bincount(pair, np.repeat(weights[chosen], n) * self.weights[place], len(texts) * len(self.examples))
+
+        cosines = products(~late)
+        open_ = np.unique(np.flatnonzero(cosines.reshape(len(texts), -1).max(axis=1, initial=0) + left_out >= NEAR))
+        cosines += products(late & np.isin(rows, open_))
+        found = np.flatnonzero(cosines >= NEAR)
+        return found // max(len(self.examples), 1), found % max(len(self.examples), 1), np.minimum(cosines[found], 1)
+
+
 class ExampleIndex:
     """Labelled examples by term, in blocks with each term's largest weight."""
 
@@ -44,10 +132,12 @@ class ExampleIndex:
                  evidence: float = 20.0):
         """``evidence``: the least log-likelihood ratio between a term and the toxic label
         for the term to be indexed. Repeated texts count once."""
-        keep = np.unique(np.array([hash(x) for x in texts.to_pylist()], np.int64),
-                         return_index=True)[1]
+        _, keep, copy_of, copies = np.unique(np.array([hash(x) for x in texts.to_pylist()], np.int64),
+                                             return_index=True, return_inverse=True, return_counts=True)
+        self.toxic = (np.bincount(copy_of, labels, len(keep)) / copies)[np.argsort(keep)]
         keep.sort()
         texts, self.labels, self.ids = texts.take(pa.array(keep)), labels[keep], ids[keep]
+        self.whole = WholeTexts(texts, self.toxic)
         self.terms = np.unique(np.concatenate(
             [np.zeros(0, np.uint64), *(np.unique(text_terms(part)[1]) for _, part in _slices(
                 texts.filter(pa.array(self.labels == 1))))]))
@@ -108,8 +198,8 @@ class ExampleIndex:
         return best, cosines
 
     def score(self, texts: pa.Array, k: int) -> tuple[np.ndarray, list[list[int]]]:
-        """Score and nearest example ids of each text. A text without indexed terms gets the
-        toxic share of such examples and no ids."""
+        """Score and nearest example ids of each text. A text without indexed terms has the toxic share of such examples as
+        its score, unless it nearly repeats examples: the nearer these are, the more their labels count."""
         scores, evidence = np.full(len(texts), self.bare_rate), [[] for _ in range(len(texts))]
         rows, at = self._known(*text_terms(texts))
         pairs, counts = np.unique(rows * max(len(self.terms), 1) + at, return_counts=True)
@@ -120,6 +210,15 @@ class ExampleIndex:
             best, cosines = self.nearest(at[start:stop], weights[start:stop], k)
             scores[row] = cosines @ self.labels[best] / cosines.sum()
             evidence[row] = self.ids[best].tolist()
+        bare = np.setdiff1d(np.arange(len(texts)), texts_with)
+        rows, examples, cosines = self.whole.near(texts.take(pa.array(bare)))
+        examples = self.whole.examples[examples]
+        votes = cosines ** 8
+        total = np.bincount(rows, votes, len(bare))
+        scores[bare] = (np.bincount(rows, votes * self.toxic[examples], len(bare)) + PRIOR * self.bare_rate) / (total + PRIOR)
+        for at in np.lexsort((examples, -cosines)):
+            if len(evidence[bare[rows[at]]]) < k:
+                evidence[bare[rows[at]]].append(int(self.ids[examples[at]]))
         return scores, evidence
 
 
