@@ -32,4 +32,6 @@ def export_trips_jdbc(trips: DataFrame, url: str, table: str, properties: dict[s
      .option("batchsize", str(batch_size))
      .option("createTableColumnTypes", TRIP_JDBC_COLUMN_TYPES)
      .jdbc(url, table, mode="append", properties=properties))
-    return trips.sparkSession.read.jdbc(url, table, properties=properties).select(*TRIP_NAMES)
+    # Without this, wall-clock times would come back as instants in the session's time zone.
+    return (trips.sparkSession.read.option("preferTimestampNTZ", "true")
+            .jdbc(url, table, properties=properties).select(*TRIP_NAMES))
