@@ -3,7 +3,7 @@
 Each micro-batch is one load: it writes all rows of its new files to a fresh folder ``load=<id>``, records the files in
 the ledger, and then adds the folder to the table as a partition. A load counts once its files are in the ledger. What a
 stopped job wrote before that isn't part of the table, and files that are in the ledger are passed over. So neither a
-replayed batch nor a lost checkpoint repeats or loses rows, and a run costs as much as what arrived.
+replayed batch nor a lost checkpoint repeats or loses rows. Of earlier loads, a run reads only the ledger.
 """
 
 from __future__ import annotations
