@@ -34,6 +34,12 @@ def in_period(c: Column, start: str | datetime.date, months: int) -> Column:
     return (c >= F.lit(begin)) & (c < F.lit(end))
 
 
+def wall_seconds(c: str | Column) -> Column:
+    """Whole seconds of a wall-clock timestamp since 1970, free of time zones."""
+    t = F.col(c) if isinstance(c, str) else c
+    return F.unix_date(F.to_date(t)) * F.lit(86400).cast("bigint") + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 SHIP_YEAR, SHIP_MONTH = "ship_year", "ship_month"
 
 

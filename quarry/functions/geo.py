@@ -1,4 +1,4 @@
-"""Map cells of coordinates given as text."""
+"""Map cells and exact values of coordinates given as text."""
 
 from __future__ import annotations
 
@@ -25,3 +25,8 @@ def map_cell(coordinate: Column, limit: int) -> Column:
     usable = ((size != 0) | more) & ((size < limit) | ((size == limit) & ~more))
     below = F.when(text.startswith("-") & more, dec("0.01")).otherwise(dec("0.00"))
     return F.when(usable, (toward_zero - below).cast("decimal(5,2)"))
+
+
+def exact_coordinate(coordinate: Column, limit: int) -> Column:
+    """A coordinate's unrounded value, with up to 33 decimals; NULL where it has no map cell."""
+    return F.when(map_cell(coordinate, limit).isNotNull(), coordinate.try_cast("decimal(37,33)"))

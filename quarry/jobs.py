@@ -15,7 +15,10 @@ from quarry.operators.dedupe import drop_exact_repeats
 from quarry.operators.history import order_history
 from quarry.operators.integrity import warehouse_integrity
 from quarry.plans import analytics, lineitem, models, publish, sales_mart, trip_movements, trip_quality, trips, warehouse
+from quarry.plans.customer_segments import segment_customers
 from quarry.plans.orders import current_orders, init_order_store, merge_order_changes
+from quarry.plans.ride_sharing import sharing_potential
+from quarry.plans.stock_allocation import allocate_stock
 from quarry.session import new_run_folder
 from quarry.sources.catalog import publish_table
 from quarry.sources.tables import TableFolder, read_table
@@ -319,6 +322,16 @@ def trip_cell_flows(spark: SparkSession, folder: str) -> DataFrame:
     return trip_movements.cell_flows(_cleaned_months(spark, folder))
 
 
+def dropoff_wait_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per map cell: how often and how soon a taxi finds its next passenger after a dropoff there."""
+    return trip_movements.dropoff_waits(_cleaned_months(spark, folder))
+
+
+def trip_sharing_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup hour: trips that could have shared a taxi with another one."""
+    return sharing_potential(_cleaned_months(spark, folder), new_run_folder(spark, "ride-sharing"))
+
+
 def trip_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup day: trips with an impossible speed, or with a distance but no duration."""
     return trip_movements.speed_outliers(_cleaned_months(spark, folder))
@@ -365,8 +378,20 @@ def sales_mart_build(spark: SparkSession, folder: str) -> DataFrame:
     return sales_mart.build_sales_mart(spark, publish.published_tables(spark, "sales_source"), "sales.lines", run)
 
 
+def order_stock_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the consistent warehouse, then share out its stock among open order lines, oldest orders first."""
+    run = new_run_folder(spark, "stock-allocation")
+    publish.publish_consistent(spark, _tables(spark, folder), "stock_source", run)
+    return allocate_stock(publish.published_tables(spark, "stock_source"), run)
+
+
 # Models.
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordering customers in five segments of similar recency, order count and spending."""
+    return segment_customers(_tables(spark, folder), new_run_folder(spark, "customer-segments"))
+
+
 def tip_amount_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the card-trip tip model on the cleaned trips; held-out metrics."""
     return models.tip_amount_model(_cleaned(spark, folder))[1]

@@ -20,7 +20,7 @@ from quarry.operators.integrity import NULLABLE
 from quarry.schemas import FOREIGN_KEYS, PRIMARY_KEYS, WAREHOUSE_COLUMNS, WAREHOUSE_TABLES, warehouse_names, warehouse_schema
 from quarry.session import file_system
 from quarry.sources.catalog import fresh_location, point_table
-from quarry.sources.tables import Tables
+from quarry.sources.tables import Tables, stored
 
 PUBLISHED = "published"
 # What can become of a row; it gets the first that applies.
@@ -38,11 +38,6 @@ def column_fault(table: str) -> Column:
             .when(_any([F.length(c) > width for c, _, width, _ in columns if width is not None]), "too_long"))
 
 
-def _stored(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _same(left: list[str], right: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(left, right)])
 
@@ -56,7 +51,7 @@ def judge_rows(table: str, rows: DataFrame, published: dict[str, DataFrame], scr
     names, key = warehouse_names(table), PRIMARY_KEYS[table]
     judged = rows.select(*names, column_fault(table).alias("outcome"))
 
-    shared = _stored(rows.groupBy(*[F.col(c).alias(f"shared_{c}") for c in key]).agg(F.count(F.lit(1)).alias("n"))
+    shared = stored(rows.groupBy(*[F.col(c).alias(f"shared_{c}") for c in key]).agg(F.count(F.lit(1)).alias("n"))
                      .where("n > 1").drop("n"), f"{scratch}/{table}-shared-keys")
     on_shared = _same(key, shared.columns)
     alone = judged.join(shared, on_shared, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
@@ -76,7 +71,7 @@ def judge_rows(table: str, rows: DataFrame, published: dict[str, DataFrame], scr
     parents = [(columns, parent, parent_key) for child, columns, parent, parent_key in FOREIGN_KEYS if child == table]
     for i, (columns, parent, parent_key) in enumerate(parents):
         orphaned = [f"orphaned_{c}" for c in columns]
-        missing = _stored(rows.select(*[F.col(c).alias(o) for c, o in zip(columns, orphaned)]).distinct()
+        missing = stored(rows.select(*[F.col(c).alias(o) for c, o in zip(columns, orphaned)]).distinct()
                           .join(published[parent], _same(orphaned, parent_key), "left_anti"), f"{scratch}/{table}-orphans-{i}")
         judged = (judged.join(missing, _same(columns, orphaned), "left")
                   .withColumn("outcome", F.coalesce("outcome", F.when(F.col(orphaned[0]).isNotNull(), "orphan")))

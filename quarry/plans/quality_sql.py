@@ -156,3 +156,15 @@ JOIN published_supplier ON ps_suppkey = s_suppkey
 JOIN published_nation sn ON s_nationkey = sn.n_nationkey
 JOIN published_region sr ON sn.n_regionkey = sr.r_regionkey
 """
+
+STOCK_ALLOCATION_SQL = WAREHOUSE_OUTCOMES_CTE + """,
+open_lines AS (SELECT l.*, greatest(l_quantity, 0) AS wanted, greatest(ps_availqty, 0) AS available,
+  sum(greatest(l_quantity, 0)) OVER (PARTITION BY l_partkey, l_suppkey ORDER BY o_orderdate, l_orderkey, l_linenumber
+                                     ROWS UNBOUNDED PRECEDING) AS taken
+  FROM published_lineitem l JOIN published_orders ON l_orderkey = o_orderkey
+  JOIN published_partsupp ON l_partkey = ps_partkey AND l_suppkey = ps_suppkey WHERE l_linestatus = 'O')
+SELECT l_orderkey, l_linenumber, l_partkey, l_suppkey, l_quantity,
+       CAST(greatest(0, least(wanted, available - taken + wanted)) AS DECIMAL(15,2)) AS allocated,
+       bool_and(taken <= available OR wanted = 0) OVER (PARTITION BY l_orderkey) AS order_ready
+FROM open_lines
+"""

@@ -1,12 +1,15 @@
-"""Reports on how taxis move, over the cleaned trips: drivers' shifts, flows between map cells, impossible speeds."""
+"""Reports on how taxis move, over the cleaned trips: drivers' shifts, flows between map cells, waits for the next
+passenger, impossible speeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import wall_seconds
 from quarry.functions.decimals import decimal_ratio
 from quarry.functions.geo import LATITUDE_LIMIT, LONGITUDE_LIMIT, map_cell
+from quarry.functions.parsing import DEFAULT_TRIP_TIME
 
 
 def driver_shifts(trips: DataFrame, gap_hours: int = 4) -> DataFrame:
@@ -17,8 +20,7 @@ def driver_shifts(trips: DataFrame, gap_hours: int = 4) -> DataFrame:
     third of all trips has no more of them than any other that works around the clock.
     """
     pickup = F.col("pickup_datetime")
-    seconds = F.unix_date(F.to_date(pickup)) * F.lit(86400).cast("bigint") + F.hour(pickup) * 3600 + F.minute(pickup) * 60 + F.second(pickup)
-    slots = (trips.groupBy("hack_license", F.floor(seconds / (gap_hours * 3600)).alias("slot"))
+    slots = (trips.groupBy("hack_license", F.floor(wall_seconds(pickup) / (gap_hours * 3600)).alias("slot"))
              .agg(F.min(pickup).alias("first"), F.max(pickup).alias("last"), F.count(F.lit(1)).alias("trips"),
                   F.sum("trip_time_in_secs").alias("secs"), F.sum("trip_distance").alias("distance"),
                   F.sum("total_amount").alias("amount")))
@@ -45,6 +47,42 @@ def cell_flows(trips: DataFrame) -> DataFrame:
                  secs.cast("decimal(19,6)").alias("avg_secs")))
 
 
+def dropoff_waits(trips: DataFrame, max_wait_hours: int = 4) -> DataFrame:
+    """Per map cell: dropoffs, how many of them the taxi's next pickup follows within ``max_wait_hours``, and the mean wait.
+
+    Taxis without a known medallion and trips with a default time are left out. Time is cut into slots as long as the
+    longest wait, so a dropoff's next pickup lies in its own slot or the one after. Every pickup is put into both of its
+    possible slots, once however many trips share it, and each slot is searched on its own: no task holds all trips of a taxi.
+    """
+    pickup, dropoff, longest = F.col("pickup"), F.col("dropoff"), max_wait_hours * 3600
+    default = F.lit(DEFAULT_TRIP_TIME).cast("timestamp_ntz")
+    known = (trips.where((F.col("medallion") != "UNKNOWN") & (F.col("pickup_datetime") != default) & (F.col("dropoff_datetime") != default))
+             .select("medallion", wall_seconds("pickup_datetime").alias("pickup"), wall_seconds("dropoff_datetime").alias("dropoff"),
+                     map_cell(F.col("dropoff_longitude"), LONGITUDE_LIMIT).alias("dropoff_lon"),
+                     map_cell(F.col("dropoff_latitude"), LATITUDE_LIMIT).alias("dropoff_lat")))
+
+    # The next pickup is later than the trip's own, even where the dropoff isn't.
+    free = F.greatest(dropoff, pickup + 1)
+    nothing = F.lit(None)
+    events = F.array(
+        F.struct(free.alias("at"), F.floor(free / longest).alias("slot"), nothing.cast("bigint").alias("next"),
+                 dropoff.alias("dropoff"), F.col("dropoff_lon"), F.col("dropoff_lat")),
+        *[F.struct(pickup.alias("at"), (F.floor(pickup / longest) - back).alias("slot"), pickup.alias("next"),
+                   nothing.cast("bigint").alias("dropoff"), nothing.cast("decimal(5,2)").alias("dropoff_lon"),
+                   nothing.cast("decimal(5,2)").alias("dropoff_lat")) for back in (0, 1)])
+    distinct = (known.select("medallion", F.explode(events).alias("event")).select("medallion", "event.*")
+                .where("next IS NOT NULL OR (dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL)")
+                .groupBy("medallion", "slot", "at", "next", "dropoff", "dropoff_lon", "dropoff_lat")
+                .agg(F.count(F.lit(1)).alias("dropoffs")))
+    # Latest first, so that the least pickup so far is the next one.
+    from_the_end = Window.partitionBy("medallion", "slot").orderBy(F.desc("at"))
+    found = (distinct.withColumn("wait", F.min("next").over(from_the_end) - dropoff).where("next IS NULL")
+             .withColumn("fares", F.when(F.col("wait") <= longest, F.col("dropoffs")).otherwise(0)))
+    mean = decimal_ratio(F.sum(F.col("wait") * F.col("fares")).cast("decimal(20,0)"), F.sum("fares").cast("decimal(20,0)"))
+    return (found.groupBy("dropoff_lon", "dropoff_lat")
+            .agg(F.sum("dropoffs").alias("dropoffs"), F.sum("fares").alias("next_fares"), mean.cast("decimal(19,6)").alias("avg_wait_secs")))
+
+
 def speed_outliers(trips: DataFrame, max_speed: int = 100) -> DataFrame:
     """Per pickup day: all trips, those with a distance but no duration, and those faster than ``max_speed`` distance
     units an hour. Both sides of the comparison are multiplied out, so that it is exact."""

@@ -149,6 +149,31 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
        count(*) FILTER (WHERE trip_time_in_secs > 0 AND trip_distance * 36 > trip_time_in_secs) AS too_fast
 FROM cleaned GROUP BY 1"""
 
+_DEFAULT_TIME = "TIMESTAMP '2013-01-01 12:02:00'"
+
+DROPOFF_WAITS_SQL = _BOTH_MONTHS_CTE + f""",
+known AS (SELECT row_number() OVER () AS id, medallion, pickup_datetime AS pickup, dropoff_datetime AS dropoff,
+  {_cell('dropoff_longitude', 180)} AS lon, {_cell('dropoff_latitude', 90)} AS lat FROM cleaned
+  WHERE medallion <> 'UNKNOWN' AND pickup_datetime <> {_DEFAULT_TIME} AND dropoff_datetime <> {_DEFAULT_TIME}),
+waits AS (SELECT k.id, any_value(k.lon) AS lon, any_value(k.lat) AS lat, date_diff('second', any_value(k.dropoff), min(n.pickup)) AS wait
+  FROM known k LEFT JOIN known n ON n.medallion = k.medallion AND n.pickup > k.pickup AND n.pickup >= k.dropoff
+  WHERE k.lon IS NOT NULL AND k.lat IS NOT NULL GROUP BY k.id)
+SELECT lon AS dropoff_lon, lat AS dropoff_lat, count(*) AS dropoffs, count(*) FILTER (WHERE wait <= 14400) AS next_fares,
+       {half_up('sum(wait) FILTER (WHERE wait <= 14400)', 'count(*) FILTER (WHERE wait <= 14400)')} AS avg_wait_secs
+FROM waits GROUP BY lon, lat"""
+
+_PLACES = [("pickup_longitude", 180), ("pickup_latitude", 90), ("dropoff_longitude", 180), ("dropoff_latitude", 90)]
+
+TRIP_SHARING_SQL = _BOTH_MONTHS_CTE + f""",
+placed AS (SELECT row_number() OVER () AS id, medallion, pickup_datetime AS pickup,
+  {', '.join(f'TRY_CAST({c} AS DECIMAL(38,18)) AS {c}' for c, _ in _PLACES)} FROM cleaned
+  WHERE pickup_datetime <> {_DEFAULT_TIME} AND {' AND '.join(f'({_cell(c, limit)}) IS NOT NULL' for c, limit in _PLACES)}),
+matched AS (SELECT DISTINCT a.id FROM placed a JOIN placed b
+  ON b.pickup >= a.pickup - INTERVAL 10 MINUTE AND b.pickup <= a.pickup + INTERVAL 10 MINUTE AND a.medallion <> b.medallion
+  AND {' AND '.join(f'abs(a.{c} - b.{c}) <= 0.01' for c, _ in _PLACES)})
+SELECT date_trunc('hour', pickup) AS hour_start, count(*) AS trips, count(matched.id) AS shareable
+FROM placed LEFT JOIN matched USING (id) GROUP BY 1"""
+
 TRIP_REPORTS_SQL = CLEANED_TRIPS_CTE + f"""
 SELECT 'avg_fare' AS report, '' AS item, {_mean('total_amount')} AS value FROM cleaned
 UNION ALL SELECT 'max_total_amount', '', max(total_amount) FROM cleaned

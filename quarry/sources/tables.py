@@ -11,6 +11,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write to a new folder and read back: the work is done once, survives lost executors, and its size is known."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class TableFolder:
     """Maps a table name to its DataFrame, reading each table on first use.
 

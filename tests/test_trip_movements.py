@@ -1,4 +1,4 @@
-"""Driver shifts, flows between map cells and speed outliers: against SQL, a plain loop, and hand-written cases."""
+"""Driver shifts, flows between map cells, waits for passengers and speed outliers: against SQL, a plain loop, and hand-written cases."""
 
 from __future__ import annotations
 
@@ -25,7 +25,8 @@ D = Decimal
     (trip_movements.driver_shifts, trips_sql.DRIVER_SHIFTS_SQL, ["raw"]),
     (trip_movements.cell_flows, trips_sql.TRIP_CELL_FLOWS_SQL, ["raw", "feb"]),
     (trip_movements.speed_outliers, trips_sql.TRIP_SPEED_OUTLIERS_SQL, ["raw", "feb"]),
-], ids=["shifts", "flows", "speed"])
+    (trip_movements.dropoff_waits, trips_sql.DROPOFF_WAITS_SQL, ["raw", "feb"]),
+], ids=["shifts", "flows", "speed", "waits"])
 def test_report_matches_sql(spark, scale, report, sql, months):
     con = duckdb.connect()
     folder = os.path.join(data_root(), scale)
@@ -89,3 +90,42 @@ def test_speed_limit_is_exact(spark):
     day = datetime.datetime(2013, 2, 1)
     trips = spark.createDataFrame([(day, *r) for r in rows], "pickup_datetime timestamp_ntz, trip_distance decimal(10,2), trip_time_in_secs int")
     assert tuple(trip_movements.speed_outliers(trips).first())[1:] == (7, 2, 2)
+
+
+WAIT_INPUT = "medallion string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, dropoff_longitude string, dropoff_latitude string"
+
+
+def _waits(spark, rows):
+    """(dropoffs, next fares, mean wait) per longitude cell; times are in minutes."""
+    start = datetime.datetime(2013, 1, 31, 21, 0)
+    rows = [(taxi, start + datetime.timedelta(minutes=up), start + datetime.timedelta(minutes=down), lon, "40.5") for taxi, up, down, lon in rows]
+    found = trip_movements.dropoff_waits(spark.createDataFrame(rows, WAIT_INPUT)).collect()
+    return {str(r.dropoff_lon): (r.dropoffs, r.next_fares, r.avg_wait_secs) for r in found}
+
+
+def test_waits_for_the_next_passenger(spark):
+    assert _waits(spark, [
+        ("A", 0, 10, "1"), ("A", 250, 260, "2"),  # exactly four hours later
+        ("B", 0, 10, "3"), ("B", 251, 260, "4"),  # a minute more
+        ("C", 0, 10, "5"), ("C", 10, 20, "bad"), ("C", 20, 30, "6"),  # no cell, but still the next pickup
+        ("D", 50, 10, "7"), ("D", 20, 60, "8"), ("D", 80, 90, "9"),  # ends before it starts
+        ("UNKNOWN", 0, 10, "10"), ("UNKNOWN", 11, 12, "10"),
+    ]) == {"1.00": (1, 1, D(14400)), "2.00": (1, 0, None), "3.00": (1, 0, None), "4.00": (1, 0, None), "5.00": (1, 1, D(0)),
+           "6.00": (1, 0, None), "7.00": (1, 1, D(4200)), "8.00": (1, 1, D(1200)), "9.00": (1, 0, None)}
+
+
+def test_waits_match_a_plain_search_with_one_busy_taxi(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(1500):
+        up = rng.randrange(6000)
+        rows.append(("busy" if i % 2 else f"T{rng.randrange(30)}", up, up + rng.randrange(-30, 300), str(rng.randrange(1, 5))))
+    waits = {}
+    for taxi, up, down, lon in rows:
+        following = min((r[1] for r in rows if r[0] == taxi and r[1] > up and r[1] >= down), default=None)
+        waits.setdefault(f"{lon}.00", []).append(None if following is None or following - down > 240 else 60 * (following - down))
+    expected = {}
+    for cell, found in waits.items():
+        known = [w for w in found if w is not None]
+        expected[cell] = (len(found), len(known), (D(sum(known)) / len(known)).quantize(D("0.000001"), "ROUND_HALF_UP"))
+    assert _waits(spark, rows) == expected
