@@ -144,6 +144,27 @@ def test_merge_writes_only_changed_orders(spark, tmp_path):
     assert current_orders(spark, store).where(F.col("o_orderkey").isin(keys)).isEmpty()
 
 
+def test_merge_reads_only_the_parts_of_its_keys(spark, tmp_path):
+    orders = spark.read.parquet(os.path.join(data_root(), "sf0.01", "wh_orders.parquet"))
+    keys = sorted(r[0] for r in orders.select("o_orderkey").distinct().collect())
+    store = init_order_store(spark, orders, str(tmp_path / "store"), "test_orders.parts", orders_per_part=100)
+    merge_order_changes(spark, store, spark.createDataFrame([_change(k, k, "U", 1, o_comment="first") for k in keys], CHANGES))
+    spoilt = 0
+    for name in ("snapshot", "changelog"):
+        files = list((tmp_path / "store" / name).rglob("part=*/*.parquet"))
+        own = {f for f in files if keys[0] in pq.read_table(f, partitioning=None)["o_orderkey"].to_pylist()}
+        assert len(own) == 1
+        for file in set(files) - own:  # made unreadable for the test
+            file.with_name(f".{file.name}.crc").unlink()
+            file.write_bytes(b"not a table")
+            spoilt += 1
+    assert spoilt > 20
+    changes = [_change(keys[0], keys[0], "U", 1, o_comment="first"), _change(-1, keys[0], "U", 2, o_orderstatus="X")]
+    merge_order_changes(spark, store, spark.createDataFrame(changes, CHANGES))
+    newest = spark.table(store.changed).where("merge = 2 AND present").collect()
+    assert {(r.o_orderkey, r.o_comment, r.o_orderstatus) for r in newest} == {(keys[0], "first", "X")}
+
+
 @pytest.mark.parametrize("folder", ["snapshot", "changelog"])
 def test_store_survives_a_killed_first_write(spark, tmp_path, folder):
     day = datetime.date(1996, 1, 1)
