@@ -327,6 +327,11 @@ def dropoff_wait_times(spark: SparkSession, folder: str) -> DataFrame:
     return trip_movements.dropoff_waits(_cleaned_months(spark, folder))
 
 
+def taxi_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup day: trips that begin while the same taxi is still on an earlier one."""
+    return trip_movements.double_bookings(_cleaned_months(spark, folder))
+
+
 def trip_sharing_potential(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup hour: trips that could have shared a taxi with another one."""
     return sharing_potential(_cleaned_months(spark, folder), new_run_folder(spark, "ride-sharing"))

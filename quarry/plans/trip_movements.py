@@ -1,5 +1,5 @@
 """Reports on how taxis move, over the cleaned trips: drivers' shifts, flows between map cells, waits for the next
-passenger, impossible speeds."""
+passenger, taxis on two trips at once, impossible speeds."""
 
 from __future__ import annotations
 
@@ -47,6 +47,12 @@ def cell_flows(trips: DataFrame) -> DataFrame:
                  secs.cast("decimal(19,6)").alias("avg_secs")))
 
 
+def _timed_taxi_trips(trips: DataFrame) -> DataFrame:
+    """Trips of taxis with a known medallion, without those that have a default time."""
+    default = F.lit(DEFAULT_TRIP_TIME).cast("timestamp_ntz")
+    return trips.where((F.col("medallion") != "UNKNOWN") & (F.col("pickup_datetime") != default) & (F.col("dropoff_datetime") != default))
+
+
 def dropoff_waits(trips: DataFrame, max_wait_hours: int = 4) -> DataFrame:
     """Per map cell: dropoffs, how many of them the taxi's next pickup follows within ``max_wait_hours``, and the mean wait.
 
@@ -55,8 +61,7 @@ def dropoff_waits(trips: DataFrame, max_wait_hours: int = 4) -> DataFrame:
     possible slots, once however many trips share it, and each slot is searched on its own: no task holds all trips of a taxi.
     """
     pickup, dropoff, longest = F.col("pickup"), F.col("dropoff"), max_wait_hours * 3600
-    default = F.lit(DEFAULT_TRIP_TIME).cast("timestamp_ntz")
-    known = (trips.where((F.col("medallion") != "UNKNOWN") & (F.col("pickup_datetime") != default) & (F.col("dropoff_datetime") != default))
+    known = (_timed_taxi_trips(trips)
              .select("medallion", wall_seconds("pickup_datetime").alias("pickup"), wall_seconds("dropoff_datetime").alias("dropoff"),
                      map_cell(F.col("dropoff_longitude"), LONGITUDE_LIMIT).alias("dropoff_lon"),
                      map_cell(F.col("dropoff_latitude"), LATITUDE_LIMIT).alias("dropoff_lat")))
@@ -83,6 +88,27 @@ def dropoff_waits(trips: DataFrame, max_wait_hours: int = 4) -> DataFrame:
             .agg(F.sum("dropoffs").alias("dropoffs"), F.sum("fares").alias("next_fares"), mean.cast("decimal(19,6)").alias("avg_wait_secs")))
 
 
+def double_bookings(trips: DataFrame) -> DataFrame:
+    """Per pickup day: trips, and those that begin while the same taxi is still on a trip begun earlier, which points to a wrong
+    clock or medallion. Trips that begin in the same second don't count against each other: most are lines sent twice.
+
+    Taxis without a known medallion and trips with a default time are left out. Each taxi's day is searched on its own. From the
+    days before, it needs only the latest dropoff, so no task holds all trips of a taxi, however long a trip lasts.
+    """
+    rides = (_timed_taxi_trips(trips)
+             .groupBy("medallion", F.to_date("pickup_datetime").alias("pickup_date"), wall_seconds("pickup_datetime").alias("pickup"))
+             .agg(F.count(F.lit(1)).alias("trips"), F.max(wall_seconds("dropoff_datetime")).alias("busy_until")))
+    days = rides.groupBy("medallion", "pickup_date").agg(F.max("busy_until").alias("busy_until"))
+    days_before = Window.partitionBy("medallion").orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, -1)
+    # Stands for all earlier days at the head of a day; without a pickup, it sorts first.
+    carried = days.select("medallion", "pickup_date", F.lit(None).cast("bigint").alias("pickup"), F.lit(0).cast("bigint").alias("trips"),
+                          F.max("busy_until").over(days_before).alias("busy_until"))
+    earlier = Window.partitionBy("medallion", "pickup_date").orderBy("pickup").rowsBetween(Window.unboundedPreceding, -1)
+    return (rides.unionByName(carried).withColumn("taken", F.max("busy_until").over(earlier) > F.col("pickup"))
+            .groupBy("pickup_date")
+            .agg(F.sum("trips").alias("trips"), F.sum(F.when(F.col("taken"), F.col("trips")).otherwise(0)).alias("double_booked")))
+
+
 def speed_outliers(trips: DataFrame, max_speed: int = 100) -> DataFrame:
     """Per pickup day: all trips, those with a distance but no duration, and those faster than ``max_speed`` distance
     units an hour. Both sides of the comparison are multiplied out, so that it is exact."""

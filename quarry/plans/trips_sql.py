@@ -162,6 +162,13 @@ SELECT lon AS dropoff_lon, lat AS dropoff_lat, count(*) AS dropoffs, count(*) FI
        {half_up('sum(wait) FILTER (WHERE wait <= 14400)', 'count(*) FILTER (WHERE wait <= 14400)')} AS avg_wait_secs
 FROM waits GROUP BY lon, lat"""
 
+DOUBLE_BOOKINGS_SQL = _BOTH_MONTHS_CTE + f"""
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips, count(*) FILTER (WHERE busy_until > pickup_datetime) AS double_booked
+FROM (SELECT pickup_datetime, max(dropoff_datetime) OVER (PARTITION BY medallion ORDER BY pickup_datetime
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING) AS busy_until
+      FROM cleaned WHERE medallion <> 'UNKNOWN' AND pickup_datetime <> {_DEFAULT_TIME} AND dropoff_datetime <> {_DEFAULT_TIME})
+GROUP BY 1"""
+
 _PLACES = [("pickup_longitude", 180), ("pickup_latitude", 90), ("dropoff_longitude", 180), ("dropoff_latitude", 90)]
 
 TRIP_SHARING_SQL = _BOTH_MONTHS_CTE + f""",

@@ -1,4 +1,4 @@
-"""Driver shifts, flows between map cells, waits for passengers and speed outliers: against SQL, a plain loop, and hand-written cases."""
+"""Driver shifts, flows between map cells, waits for passengers, double bookings and speed outliers: against SQL, a plain loop, and hand-written cases."""
 
 from __future__ import annotations
 
@@ -26,7 +26,8 @@ D = Decimal
     (trip_movements.cell_flows, trips_sql.TRIP_CELL_FLOWS_SQL, ["raw", "feb"]),
     (trip_movements.speed_outliers, trips_sql.TRIP_SPEED_OUTLIERS_SQL, ["raw", "feb"]),
     (trip_movements.dropoff_waits, trips_sql.DROPOFF_WAITS_SQL, ["raw", "feb"]),
-], ids=["shifts", "flows", "speed", "waits"])
+    (trip_movements.double_bookings, trips_sql.DOUBLE_BOOKINGS_SQL, ["raw", "feb"]),
+], ids=["shifts", "flows", "speed", "waits", "bookings"])
 def test_report_matches_sql(spark, scale, report, sql, months):
     con = duckdb.connect()
     folder = os.path.join(data_root(), scale)
@@ -129,3 +130,34 @@ def test_waits_match_a_plain_search_with_one_busy_taxi(spark):
         known = [w for w in found if w is not None]
         expected[cell] = (len(found), len(known), (D(sum(known)) / len(known)).quantize(D("0.000001"), "ROUND_HALF_UP"))
     assert _waits(spark, rows) == expected
+
+
+def _double_booked(spark, rows):
+    """(trips, double-booked ones) per day of February 2013; times are in minutes since its start."""
+    start = datetime.datetime(2013, 2, 1)
+    rows = [(taxi, start + datetime.timedelta(minutes=up), start + datetime.timedelta(minutes=down)) for taxi, up, down in rows]
+    trips = spark.createDataFrame(rows, "medallion string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    return {r.pickup_date.day: (r.trips, r.double_booked) for r in trip_movements.double_bookings(trips).collect()}
+
+
+def test_double_bookings(spark):
+    day = 1440
+    assert _double_booked(spark, [
+        ("A", 0, 10), ("A", 10, 20), ("A", 19, 30),  # the second begins as the first ends
+        ("B", 0, 10), ("B", 0, 10), ("B", 5, 6), ("B", 5, 6),  # lines sent twice
+        ("C", day - 10, 3 * day + 5), ("C", 3 * day, 3 * day + 1), ("C", 3 * day + 5, 3 * day + 9),  # over several days
+        ("D", 9, 3), ("D", 10, 12), ("UNKNOWN", 0, 10), ("UNKNOWN", 5, 10),
+    ]) == {1: (10, 3), 4: (2, 1)}
+
+
+def test_double_bookings_match_a_plain_search_with_one_busy_taxi(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(1500):
+        up = rng.randrange(12000)
+        rows.append(("busy" if i % 3 == 0 else f"T{rng.randrange(60)}", up, up + rng.choice([-5, 5, 20, 20, 3000 if i % 50 == 1 else 30])))
+    expected = {}
+    for taxi, up, _ in rows:
+        trips, taken = expected.get(1 + up // 1440, (0, 0))
+        expected[1 + up // 1440] = trips + 1, taken + any(r[0] == taxi and r[1] < up < r[2] for r in rows)
+    assert _double_booked(spark, rows) == expected
