@@ -92,21 +92,17 @@ def double_bookings(trips: DataFrame) -> DataFrame:
     """Per pickup day: trips, and those that begin while the same taxi is still on a trip begun earlier, which points to a wrong
     clock or medallion. Trips that begin in the same second don't count against each other: most are lines sent twice.
 
-    Taxis without a known medallion and trips with a default time are left out. Each taxi's day is searched on its own. From the
-    days before, it needs only the latest dropoff, so no task holds all trips of a taxi, however long a trip lasts.
+    Taxis without a known medallion and trips with a default time are left out. Trips are first combined by taxi and second, on
+    each executor before the shuffle. Only these rows are put in order: their number is bounded by time, not by a taxi's trips.
     """
-    rides = (_timed_taxi_trips(trips)
-             .groupBy("medallion", F.to_date("pickup_datetime").alias("pickup_date"), wall_seconds("pickup_datetime").alias("pickup"))
-             .agg(F.count(F.lit(1)).alias("trips"), F.max(wall_seconds("dropoff_datetime")).alias("busy_until")))
-    days = rides.groupBy("medallion", "pickup_date").agg(F.max("busy_until").alias("busy_until"))
-    days_before = Window.partitionBy("medallion").orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, -1)
-    # Stands for all earlier days at the head of a day; without a pickup, it sorts first.
-    carried = days.select("medallion", "pickup_date", F.lit(None).cast("bigint").alias("pickup"), F.lit(0).cast("bigint").alias("trips"),
-                          F.max("busy_until").over(days_before).alias("busy_until"))
-    earlier = Window.partitionBy("medallion", "pickup_date").orderBy("pickup").rowsBetween(Window.unboundedPreceding, -1)
-    return (rides.unionByName(carried).withColumn("taken", F.max("busy_until").over(earlier) > F.col("pickup"))
-            .groupBy("pickup_date")
-            .agg(F.sum("trips").alias("trips"), F.sum(F.when(F.col("taken"), F.col("trips")).otherwise(0)).alias("double_booked")))
+    pickup = wall_seconds("pickup_datetime")
+    rides = (_timed_taxi_trips(trips).groupBy("medallion", pickup.alias("pickup"))
+             .agg(F.count(F.lit(1)).alias("trips"), F.max(wall_seconds("dropoff_datetime")).alias("dropoff")))
+    earlier = Window.partitionBy("medallion").orderBy("pickup").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.max("dropoff").over(earlier) > F.col("pickup")
+    return (rides.withColumn("double_booked", F.when(taken, F.col("trips")).otherwise(0))
+            .groupBy(F.date_from_unix_date(F.floor(F.col("pickup") / 86400).cast("int")).alias("pickup_date"))
+            .agg(F.sum("trips").alias("trips"), F.sum("double_booked").alias("double_booked")))
 
 
 def speed_outliers(trips: DataFrame, max_speed: int = 100) -> DataFrame:
