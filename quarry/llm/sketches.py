@@ -78,34 +78,36 @@ def fingerprint_text(sketch: Column) -> Column:
 def with_next_text(docs: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
     """Add ``next_text``: the text of the next row by (doc_id, text), the first for the last.
 
-    Rows go to ranges of ids by boundaries from a quantile sketch, and each range's first row
-    also to the range before it, so every range finds its neighbours alone. NULL ids come
-    first; NULL texts are empty.
+    Spark cuts the ids alone into ranges, and only the first id of each comes to the driver. The texts then go to
+    these ranges, each range's first row also to the range before it, so every range finds its neighbours alone.
+    NULL ids come first; NULL texts are empty.
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(-2 ** 63)).alias("at"), "doc_id",
                        F.coalesce("text", F.lit("")).alias("text"))
     ranges = group_count(docs, F.octet_length("text") + 64, range_bytes)
-    cuts = np.unique(np.array(docs.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
-                              if ranges > 1 else [], np.float64))
+    found = (docs.select("at").repartitionByRange(ranges, "at").groupBy(F.spark_partition_id())
+             .agg(F.min("at").alias("first")).toPandas())
+    firsts = np.sort(found["first"].to_numpy(np.int64))
 
     @F.pandas_udf("int")
     def range_of(at):
         import pandas as pd
-        return pd.Series(np.searchsorted(cuts, at.to_numpy(np.float64), "right").astype(np.int32))
-
-    firsts = sorted((r["part"], r["at"]) for r in docs.select("at", range_of("at").alias("part"))
-                    .groupBy("part").agg(F.min("at").alias("at")).collect())
-    parts = [part for part, _ in firsts]
-    # The range before each first id; the very first row also closes the last range.
-    before = docs.sparkSession.createDataFrame(
-        [(at, parts[i - 1], i == 0) for i, (_, at) in enumerate(firsts)],
-        "first_at long, before int, last boolean")
-    placed = docs.withColumn("part", range_of("at")).withColumn("guest", F.lit(False)).withColumn("last", F.lit(False))
-    guests = (docs.join(F.broadcast(before), docs["at"] == before["first_at"])
-              .groupBy("at", "doc_id", "before", "last").agg(F.min("text").alias("text"))
-              .select("at", "doc_id", "text", F.col("before").alias("part"), F.lit(True).alias("guest"), "last"))
+        return pd.Series((np.searchsorted(firsts, at.to_numpy(), "right") - 1).astype(np.int32))
+
+    @F.pandas_udf("boolean")
+    def opens_range(at):
+        import pandas as pd
+        return pd.Series(firsts[np.searchsorted(firsts, at.to_numpy(), "right") - 1] == at.to_numpy())
+
+    part = F.col("part")
+    own = F.struct(part, F.lit(False).alias("guest"), F.lit(False).alias("last"))
+    # The very first row also closes the last range.
+    before = F.struct(F.when(part > 0, part - 1).otherwise(len(firsts) - 1).alias("part"), F.lit(True).alias("guest"),
+                      (part == 0).alias("last"))
+    placed = (docs.withColumns({"part": range_of("at"), "opens": opens_range("at")})
+              .select("at", "doc_id", "text", F.inline(F.when(F.col("opens"), F.array(own, before)).otherwise(F.array(own)))))
     in_order = Window.partitionBy("part").orderBy("last", "at", "text")
-    return (placed.unionByName(guests).withColumn("next_text", F.lead("text").over(in_order))
+    return (placed.withColumn("next_text", F.lead("text").over(in_order))
             .where(~F.col("guest")).select("doc_id", "text", "next_text"))
 
 
