@@ -78,16 +78,21 @@ def fingerprint_text(sketch: Column) -> Column:
 def with_next_text(docs: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
     """Add ``next_text``: the text of the next row by (doc_id, text), the first for the last.
 
-    Spark cuts the ids alone into ranges, and only the first id of each comes to the driver. The texts then go to
-    these ranges, each range's first row also to the range before it, so every range finds its neighbours alone.
+    Spark sorts the ids alone, and only the first id of each range comes to the driver. The texts then go to these ranges, each range's first row also to the range before it, so every range finds its neighbours alone.
     NULL ids come first; NULL texts are empty.
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(-2 ** 63)).alias("at"), "doc_id",
                        F.coalesce("text", F.lit("")).alias("text"))
-    ranges = group_count(docs, F.octet_length("text") + 64, range_bytes)
-    found = (docs.select("at").repartitionByRange(ranges, "at").groupBy(F.spark_partition_id())
-             .agg(F.min("at").alias("first")).toPandas())
-    firsts = np.sort(found["first"].to_numpy(np.int64))
+    length = max(1, docs.count() // group_count(docs, F.octet_length("text") + 64, range_bytes))
+
+    def every_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for batch in batches:
+            yield batch.take(pa.array(np.arange(-done % length, batch.num_rows, length)))
+            done += batch.num_rows
+
+    ids = docs.select("at").repartitionByRange("at").sortWithinPartitions("at")
+    firsts = np.unique(ids.mapInArrow(every_first, "at long").toPandas()["at"].to_numpy(np.int64))
 
     @F.pandas_udf("int")
     def range_of(at):
