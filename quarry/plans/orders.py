@@ -77,6 +77,8 @@ def _part_count(spark: SparkSession, store: OrderStore) -> int:
     """How many parts the store has: its snapshot lies in a folder ``parts=<count>``, unless it is empty."""
     fs, pattern = file_system(spark, f"{store.snapshot}/parts=*")
     found = fs.globStatus(pattern)
+    if not found and fs.globStatus(file_system(spark, f"{store.snapshot}/*.parquet")[1]):
+        raise ValueError(f"{store.snapshot} isn't split into parts; create the store anew")
     return int(found[0].getPath().getName().split("=")[1]) if found else 1
 
 

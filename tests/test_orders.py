@@ -175,3 +175,14 @@ def test_store_survives_a_killed_first_write(spark, tmp_path, folder):
     assert current_orders(spark, store).count() == 2
     merge_order_changes(spark, store, spark.createDataFrame([_change(1, 1, "D", 1)], CHANGES))
     assert [r.o_orderkey for r in current_orders(spark, store).collect()] == [2]
+
+
+def test_store_starts_empty_and_refuses_an_undivided_snapshot(spark, tmp_path):
+    nothing = spark.createDataFrame([], warehouse_schema("orders"))
+    insert = spark.createDataFrame([_change(1, 7, "I", 1, o_custkey=3)], CHANGES)
+    store = init_order_store(spark, nothing, str(tmp_path / "empty"), "test_orders.empty")
+    assert [r.o_orderkey for r in merge_order_changes(spark, store, insert).collect()] == [7]
+    nothing.write.parquet(str(tmp_path / "flat" / "snapshot"))
+    store = init_order_store(spark, nothing, str(tmp_path / "flat"), "test_orders.flat")
+    with pytest.raises(ValueError, match="parts"):
+        merge_order_changes(spark, store, insert)
