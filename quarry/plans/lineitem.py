@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.schemas import warehouse_names
@@ -29,32 +29,30 @@ def label_lineitem(t) -> DataFrame:
     * ``key_conflict``: another distinct row has the same order key and line number.
     * ``repeated_row``: an identical row exists; all copies but one.
 
-    Equal rows are counted first, so each distinct row is judged once, and its copies are
-    written out again at the end. A heavily repeated row is combined before any shuffle.
+    Whole rows are shuffled twice: to meet their partsupp row, and to meet their order and the other rows of their key.
+    There, sorted rows show both whether a key has different rows and which of them are copies.
     """
-    lines = t["lineitem"].groupBy(*LINEITEM_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in LINEITEM_COLUMNS])
     too_long = reduce(lambda a, b: a | b, [F.length(F.col(c)) > w for c, w in LINE_WIDTHS.items()])
     order_keys = t["orders"].select(F.col("o_orderkey").alias("known_orderkey")).distinct()
     offer_keys = (t["partsupp"].select(F.col("ps_partkey").alias("known_partkey"),
                                        F.col("ps_suppkey").alias("known_suppkey")).distinct())
-    conflicts = (lines.groupBy(F.col("l_orderkey").alias("conflict_orderkey"),
-                               F.col("l_linenumber").alias("conflict_linenumber"))
-                 .agg(F.count(F.lit(1)).alias("variants"))
-                 .filter(F.col("variants") > 1))
-    labelled = (lines
-                .join(order_keys, F.col("l_orderkey") == F.col("known_orderkey"), "left")
+    same_key = Window.partitionBy("l_orderkey", "l_linenumber")
+    in_order = same_key.orderBy(*[c for c in LINEITEM_COLUMNS if c not in ("l_orderkey", "l_linenumber")])
+    labelled = (t["lineitem"].select(*LINEITEM_COLUMNS)
                 .join(offer_keys, (F.col("l_partkey") == F.col("known_partkey"))
                       & (F.col("l_suppkey") == F.col("known_suppkey")), "left")
-                .join(conflicts, (F.col("l_orderkey") == F.col("conflict_orderkey"))
-                      & (F.col("l_linenumber") == F.col("conflict_linenumber")), "left")
-                .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
+                .repartition("l_orderkey")
+                # Equal rows share a rank, and the lowest row of a key has rank 1.
+                .withColumn("rank", F.rank().over(in_order)).withColumn("place", F.row_number().over(in_order))
+                .withColumn("highest_rank", F.max("rank").over(same_key))
+                .join(order_keys, F.col("l_orderkey") == F.col("known_orderkey"), "left"))
     reason = (F.when(any_null, F.lit("null_column"))
               .when(too_long, F.lit("too_long"))
               .when(F.col("known_orderkey").isNull(), F.lit("orphan_order"))
               .when(F.col("known_partkey").isNull(), F.lit("orphan_partsupp"))
-              .when(F.col("conflict_orderkey").isNotNull(), F.lit("key_conflict"))
-              .when(F.col("copy") > 1, F.lit("repeated_row")))
+              .when(F.col("highest_rank") > 1, F.lit("key_conflict"))
+              .when(F.col("place") > F.col("rank"), F.lit("repeated_row")))
     return labelled.select(*LINEITEM_COLUMNS, reason.alias("reason"))
 
 

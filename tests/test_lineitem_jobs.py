@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.plans import analytics_sql
 from quarry.plans.lineitem import (
     LINEITEM_COLUMNS,
+    label_lineitem,
     quarantine_lineitem,
     rows_per_ship_month,
     write_partitioned_by_ship_month,
@@ -57,6 +58,17 @@ def test_quarantine_first_rule_wins(spark, tmp_path):
     assert_same_rows(spark.table("q_rules.lineitem").collect(), lines["good"] + lines["repeated_row"][:1])
 
 
+def test_whole_rows_are_shuffled_twice(spark, folder, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        label_lineitem(TableFolder(spark, folder)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The other two shuffles are those of the order keys and the partsupp keys.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 4
+
+
 def test_partitioned_write_round_trip_and_rerun(spark, folder, tmp_path):
     t = TableFolder(spark, folder)
     path = str(tmp_path / "by_month")
