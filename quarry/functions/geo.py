@@ -27,6 +27,6 @@ def map_cell(coordinate: Column, limit: int) -> Column:
     return F.when(usable, (toward_zero - below).cast("decimal(5,2)"))
 
 
-def exact_coordinate(coordinate: Column, limit: int) -> Column:
-    """A coordinate's unrounded value, with up to 33 decimals; NULL where it has no map cell."""
-    return F.when(map_cell(coordinate, limit).isNotNull(), coordinate.try_cast("decimal(37,33)"))
+def exact_coordinate(coordinate: Column) -> Column:
+    """The unrounded value of a coordinate that has a map cell, with up to 33 decimals."""
+    return coordinate.try_cast("decimal(37,33)")

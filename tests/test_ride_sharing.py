@@ -67,3 +67,12 @@ def test_limits_are_inclusive_and_exact(spark, tmp_path, other, shareable):
     found = _shared(spark, tmp_path, [("A", 50, "-73.98", "40.7", "1", "2"), other])
     assert sum(s for _, s in found.values()) == 2 * (shareable or 0)
     assert sum(t for t, _ in found.values()) == (1 if shareable is None else 2)
+
+
+def test_only_trips_without_a_match_in_their_cell_are_compared_with_other_cells(spark, tmp_path):
+    """A and B are close, but not within one of the cells in which all trips match. C is on its own."""
+    found = _shared(spark, tmp_path, [("A", 1, "-73.9755", "40.7", "1.02", "2.02"), ("B", 9, "-73.9845", "40.7", "1.02", "2.02"),
+                                      ("C", 9, "-73.9845", "40.9", "1.02", "2.02")])
+    assert found == {0: (3, 2)}
+    assert not any(ride.settled for ride in spark.read.parquet(str(tmp_path / "rides")).collect())
+    assert [ride.medallion for ride in spark.read.parquet(str(tmp_path / "alone")).collect()] == ["C"]
