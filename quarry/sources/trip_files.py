@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.cleaning import delete_zero_trips, load_trips
 from quarry.schemas import TRIPS_RAW_SCHEMA
+from quarry.session import split_size
 from quarry.sources.catalog import publish_table, table_location
 
+# Compressed bytes that one task loads, about 300,000 trips. Decompressing and parsing them takes it half a minute.
+BYTES_A_TASK = 16 * 1024 * 1024
+
 
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless, comma-separated UTF-8 trip text (bz2 or plain) by position into the
@@ -39,7 +43,8 @@ def load_trip_file(spark: SparkSession, path: str, table: str, base: str, mode:
     below ``base``. Returns the table.
     """
     typed = load_trips(read_trips_csv(spark, path))
-    publish_table(typed, table, base, mode=mode)
+    with split_size(spark, BYTES_A_TASK):
+        publish_table(typed, table, base, mode=mode)
     return spark.table(table)
 
 

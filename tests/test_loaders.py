@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from quarry.operators.integrity import foreign_key_check, primary_key_check, warehouse_integrity
 from quarry.schemas import WAREHOUSE_TABLES, warehouse_names, warehouse_schema
+from quarry.sources import trip_files
 from quarry.sources.catalog import publish_table
 from quarry.sources.delimited import LoadRejected, load_delimited, load_warehouse
 from quarry.sources.tables import Tables
@@ -63,6 +64,18 @@ def test_load_append_overwrite_and_clean(spark, tmp_path):
     assert clean_trips_table(spark, "loader_test.trips", base).count() == 1
 
 
+def test_a_task_loads_a_bounded_part_of_the_trip_text(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "trips"
+    folder.mkdir()
+    for i in range(8):
+        _write_bz2(str(folder / f"part-{i}.csv.bz2"), TRIP_LINES)
+    monkeypatch.setattr(trip_files, "BYTES_A_TASK", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    table = load_trip_file(spark, str(folder), "loader_test.trips_in_parts", str(tmp_path / "tables"), mode="overwrite")
+    assert len(table.inputFiles()) == 8 and table.count() == 24
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 @pytest.mark.parametrize("header,trailing", [(True, True), (True, False), (False, True), (False, False)])
 def test_delimited_reader_variants(spark, tmp_path, header, trailing):
     end = "|" if trailing else ""
