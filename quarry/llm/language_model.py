@@ -7,7 +7,8 @@ expectation-maximisation on deleted counts: each training document is predicted
 
 Counts cover all training documents. Texts are handled in chunks of bounded size: a chunk sends the
 hash and count of each distinct token and pair to the hash's bucket, which adds up all chunks' counts and
-returns the totals. No task and no machine ever holds the whole model.
+returns the totals. No task and no machine ever holds the whole model. Within a chunk and a bucket, work that takes
+many numbers for each token is done in small pieces, so that a task needs little more memory than its data.
 """
 
 from __future__ import annotations
@@ -16,14 +17,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.labelled import fold
 from quarry.llm.storage import group_count, shuffles_removed, stored
-from quarry.llm.words import mix, split_words, word_hashes
+from quarry.llm.words import batches_of, mix, split_words, word_hashes
 
 CHUNK_BYTES = 8 << 20
+PIECE_BYTES = 1 << 19
+PIECE_HASHES = 1 << 17
 END = np.uint64(1)
 BUCKETS = 64
 
@@ -33,8 +37,15 @@ def packed(numbers: np.ndarray) -> bytes:
     return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all rows of a packed column, one row's after the other's."""
+    numbers = np.empty(sum(len(row.as_buffer()) for row in column) // 8, kind)
+    at = 0
+    for row in column:
+        data = np.frombuffer(row.as_buffer(), np.uint8).reshape(8, -1)
+        numbers[at:at + data.shape[1]].view(np.uint8).reshape(-1, 8)[:] = data.T
+        at += data.shape[1]
+    return numbers
 
 
 class Tokens(NamedTuple):
@@ -56,7 +67,56 @@ def tokens_of(texts: pa.Array) -> Tokens:
     # A text's first token follows an end token.
     before = np.concatenate([[END], tokens[:-1]])
     found = [np.unique(grams, return_inverse=True) for grams in (tokens, mix(before * np.uint64(5) + tokens))]
-    return Tokens(first, [values for values, _ in found], [places for _, places in found])
+    return Tokens(first, [values for values, _ in found], [places.astype(np.int32) for _, places in found])
+
+
+class Piece(NamedTuple):
+    """A part of a chunk's documents, the tokens of their texts, and where in the chunk's distinct tokens
+    (k = 0) and pairs (k = 1) the piece's own are."""
+
+    docs: pa.RecordBatch
+    tokens: Tokens
+    at: list[np.ndarray]
+
+
+def distinct(arrays: list[np.ndarray]) -> np.ndarray:
+    """The sorted distinct numbers of all arrays; sorting takes a small part of the time of np.unique's hash table."""
+    numbers = np.sort(np.concatenate(arrays))
+    return numbers[np.concatenate([[True], numbers[1:] != numbers[:-1]])]
+
+
+def pieces_of(chunk: pa.Table) -> tuple[list[Piece], list[np.ndarray]]:
+    """A chunk in pieces of about ``PIECE_BYTES`` of text, and its sorted distinct tokens and pairs."""
+    parts = [(docs, tokens_of(docs["text"])) for docs in batches_of(chunk.to_batches(), "text", PIECE_BYTES)]
+    values = [distinct([tokens.values[k] for _, tokens in parts]) for k in (0, 1)]
+    return [Piece(docs, tokens, [np.searchsorted(every, own).astype(np.int32) for every, own in zip(values, tokens.values)])
+            for docs, tokens in parts], values
+
+
+def training_counts(chunk: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """A chunk's sorted distinct tokens and pairs, and how often each occurs in its training documents."""
+    pieces, values = pieces_of(chunk)
+    counts = [np.zeros(len(x), np.int64) for x in values]
+    for docs, tokens, at in pieces:
+        training = np.repeat(~docs["held_out"].to_numpy(zero_copy_only=False), np.diff(tokens.first))
+        for total, place, places in zip(counts, at, tokens.places):
+            total[place] += np.bincount(places[training], minlength=len(place))
+    return values, counts
+
+
+def summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """For each hash the sum of all its counts; how many hashes have a sum above 0; the sum of all counts."""
+    totals, types = np.empty_like(counts), 0
+    parts = np.uint64(len(hashes) // PIECE_HASHES + 1)
+    part = hashes % parts
+    for k in range(int(parts)):
+        at = np.flatnonzero(part == k)
+        values, place = np.unique(hashes[at], return_inverse=True)
+        total = np.zeros(len(values), np.int64)
+        np.add.at(total, place, counts[at])
+        totals[at] = total[place]
+        types += int((total > 0).sum())
+    return totals, types, int(counts.sum())
 
 
 class Counts(NamedTuple):
@@ -67,33 +127,31 @@ class Counts(NamedTuple):
     context: np.ndarray
 
 
-def counts_of(tokens: Tokens, totals: list[np.ndarray]) -> Counts:
-    token, pair = (total[place] for total, place in zip(totals, tokens.places))
+def counts_of(piece: Piece, totals: list[np.ndarray]) -> Counts:
+    token, pair = (total[at][places] for total, at, places in zip(totals, piece.at, piece.tokens.places))
     return Counts(token, pair, np.concatenate([token[-1:], token[:-1]]))
 
 
 def returned(replies: pa.Table) -> list[np.ndarray]:
     """The totals of a chunk's distinct tokens and pairs, in their order."""
     replies = replies.sort_by([("kind", "ascending"), ("bucket", "ascending")])
-    kinds = replies["kind"].to_numpy()
-    data = replies["totals"].to_pylist()
-    return [np.concatenate([np.zeros(0, np.int64), *(unpacked(x, np.int64) for x, k in zip(data, kinds) if k == kind)])
-            for kind in (0, 1)]
+    return [unpacked(replies.filter(pc.equal(replies["kind"], kind))["totals"], np.int64) for kind in (0, 1)]
 
 
-def deleted_cells(tokens: Tokens, totals: list[np.ndarray], training: np.ndarray, all_tokens: int) -> np.ndarray:
+def deleted_cells(piece: Piece, totals: list[np.ndarray], all_tokens: int) -> np.ndarray:
     """For each token of the training texts: context bucket and, to a quarter of a power of two, both
     estimates from the counts of all other texts, as one number."""
+    tokens = piece.tokens
     lengths = np.diff(tokens.first)
     row = np.repeat(np.arange(len(lengths)), lengths)
     own = []
     for values, places in zip(tokens.values, tokens.places):
         _, place, counts = np.unique(row * len(values) + places, return_inverse=True, return_counts=True)
         own.append(counts[place])
-    counts = counts_of(tokens, totals)
+    counts = counts_of(piece, totals)
     before = np.concatenate([own[0][-1:], own[0][:-1]])
     before[tokens.first[:-1]] = 1  # the end token before a text's first token: its own use of that context
-    use = np.repeat(training, lengths)
+    use = np.repeat(~piece.docs["held_out"].to_numpy(zero_copy_only=False), lengths)
     token, pair = (counts.token - own[0])[use], (counts.pair - own[1])[use]
     context = np.maximum(counts.context - before, 0)[use]
     rest = np.maximum(all_tokens - lengths, 1)[row[use]]
@@ -143,11 +201,8 @@ def score_documents(docs: DataFrame, held_out: str, chunk_bytes: int = CHUNK_BYT
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def send(chunk: pa.Table) -> pa.Table:
-        tokens = tokens_of(chunk["text"].combine_chunks())
-        training = np.repeat(~chunk["held_out"].to_numpy(), np.diff(tokens.first))
         rows = []
-        for kind, (values, places) in enumerate(zip(tokens.values, tokens.places)):
-            counts = np.bincount(places[training], minlength=len(values))
+        for kind, (values, counts) in enumerate(zip(*training_counts(chunk))):
             cuts = [0, *np.searchsorted(values, edges).tolist(), len(values)]
             rows += [(kind, bucket, packed(values[a:b]), packed(counts[a:b]))
                      for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
@@ -157,17 +212,12 @@ def score_documents(docs: DataFrame, held_out: str, chunk_bytes: int = CHUNK_BYT
                          "hashes": pa.array(values, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        hashes = [unpacked(x, np.uint64) for x in bucket["hashes"].to_pylist()]
-        counts = np.concatenate([unpacked(x, np.int64) for x in bucket["counts"].to_pylist()])
-        _, place = np.unique(np.concatenate(hashes), return_inverse=True)
-        totals = np.zeros(place.max() + 1, np.int64)
-        np.add.at(totals, place, counts)
-        ends = np.cumsum([len(x) for x in hashes])
-        once = np.zeros(len(hashes), np.int64)
-        types, tokens = once.copy(), once.copy()
-        types[0], tokens[0] = (totals > 0).sum(), totals.sum()
+        totals, all_types, all_counts = summed(unpacked(bucket["hashes"], np.uint64), unpacked(bucket["counts"], np.int64))
+        ends = np.cumsum(pc.binary_length(bucket["hashes"]).to_numpy().astype(np.int64) // 8)
+        types, tokens = np.zeros((2, len(ends)), np.int64)
+        types[0], tokens[0] = all_types, all_counts
         return pa.table({"chunk": bucket["chunk"], "kind": bucket["kind"], "bucket": bucket["bucket"],
-                         "totals": pa.array([packed(totals[place[e - len(x):e]]) for e, x in zip(ends, hashes)], pa.binary()),
+                         "totals": pa.array(map(packed, np.split(totals, ends[:-1])), pa.binary()),
                          "types": types, "tokens": tokens})
 
     replies = stored(
@@ -179,9 +229,11 @@ def score_documents(docs: DataFrame, held_out: str, chunk_bytes: int = CHUNK_BYT
     both = docs.groupBy("chunk").cogroup(replies.select("chunk", "kind", "bucket", "totals").groupBy("chunk"))
 
     def learn(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        cells = deleted_cells(tokens_of(chunk["text"].combine_chunks()), returned(totals),
-                              ~chunk["held_out"].to_numpy(), all_tokens)
-        cells, counts = np.unique(cells, return_counts=True)
+        all_counts = returned(totals)
+        found = [np.unique(deleted_cells(piece, all_counts, all_tokens), return_counts=True) for piece in pieces_of(chunk)[0]]
+        cells, place = np.unique(np.concatenate([cells for cells, _ in found]), return_inverse=True)
+        counts = np.zeros(len(cells), np.int64)
+        np.add.at(counts, place, np.concatenate([n for _, n in found]))
         return pa.table({"cell": cells, "n": counts})
 
     with shuffles_removed(docs.sparkSession):
@@ -189,18 +241,20 @@ def score_documents(docs: DataFrame, held_out: str, chunk_bytes: int = CHUNK_BYT
     weights = mixture_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64), types)
 
     def score(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        tokens = tokens_of(chunk["text"].combine_chunks())
-        counts = counts_of(tokens, returned(totals))
+        all_counts = returned(totals)
+        return pa.concat_tables(scored(piece, counts_of(piece, all_counts)) for piece in pieces_of(chunk)[0])
+
+    def scored(piece: Piece, counts: Counts) -> pa.Table:
         mixed = weights[context_bucket(counts.context)]
         chance = (mixed[:, 0] * counts.pair / np.maximum(counts.context, 1)
                   + mixed[:, 1] * counts.token / max(all_tokens, 1) + mixed[:, 2] / (types + 1))
         base = np.log10((counts.token + 0.1) / (all_tokens + 0.1 * (types + 1)))
-        first = tokens.first[:-1]
+        docs, first = piece.docs, piece.tokens.first
         return pa.table({
-            "doc_id": chunk["doc_id"].cast(pa.int64()), "held_out": chunk["held_out"], "n_tokens": np.diff(tokens.first),
-            "n_known": np.add.reduceat((counts.token > 0).astype(np.int64), first),
-            "train_tokens": np.full(len(first), all_tokens, np.int64),
-            "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(np.log10(chance), first)})
+            "doc_id": docs["doc_id"].cast(pa.int64()), "held_out": docs["held_out"], "n_tokens": np.diff(first),
+            "n_known": np.add.reduceat((counts.token > 0).astype(np.int64), first[:-1]),
+            "train_tokens": np.full(len(first) - 1, all_tokens, np.int64),
+            "base_score": np.add.reduceat(base, first[:-1]), "score": np.add.reduceat(np.log10(chance), first[:-1])})
 
     return both.applyInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                     "train_tokens bigint, base_score double, score double")
