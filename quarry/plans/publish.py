@@ -56,8 +56,10 @@ def judge_rows(table: str, rows: DataFrame, published: dict[str, DataFrame], scr
     on_shared = _same(key, shared.columns)
     alone = judged.join(shared, on_shared, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
     distinct = judged.join(shared, on_shared, "left_semi").groupBy(*names, "outcome").agg(F.count(F.lit(1)).alias("copies"))
+    # A key is in conflict if no one row has all its copies. Told by the copies, the distinct rows have the same columns here as
+    # in the join below, so Spark finds them once for both.
     variants = (distinct.groupBy(*[F.col(c).alias(f"shared_{c}") for c in key])
-                .agg((F.count(F.lit(1)) > 1).alias("in_conflict")))
+                .agg((F.max("copies") < F.sum("copies")).alias("in_conflict")))
     together = (distinct.join(variants, on_shared)
                 .withColumn("outcome", F.coalesce("outcome", F.when(F.col("in_conflict"), "key_conflict"))))
     # Of equal rows without a fault, one goes on and the others are repeats.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.integrity import total_violations, warehouse_integrity
-from quarry.plans.publish import OUTCOMES, publish_consistent, published_tables
+from quarry.plans.publish import OUTCOMES, judge_rows, publish_consistent, published_tables
 from quarry.plans.quality_sql import CONSISTENT_PUBLISH_SQL, SALES_MART_SQL
 from quarry.plans.sales_mart import build_sales_mart
 from quarry.schemas import WAREHOUSE_TABLES
@@ -85,6 +85,19 @@ def test_row_repeated_many_times_is_stored_once(spark, tmp_path):
     assert _refused(spark, "lineitem") == [(10, "repeated_row", 19999)]
 
 
+def test_rows_with_a_shared_key_are_found_once(spark, tmp_path):
+    rows = [(1, "A", "a"), (2, "B", "b"), (2, "B", "b"), (3, "C", "c"), (3, "C", None), (3, "C", None), (None, "D", "d"), (None, "D", "d")]
+    path = str(tmp_path / "region")
+    spark.createDataFrame(rows, "r_regionkey int, r_name string, r_comment string").write.parquet(path)
+    judged = judge_rows("region", spark.read.parquet(path), {}, str(tmp_path / "keys"))
+    assert sorted((r.r_name, r.outcome, r.copies) for r in judged.collect()) == [
+        ("A", "published", 1), ("B", "published", 1), ("B", "repeated_row", 1), ("C", "key_conflict", 1), ("C", "key_conflict", 2),
+        ("D", "null_column", 1), ("D", "null_column", 1)]
+    plan = judged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # Once for the rows with a key of their own, once for the others.
+    assert plan.count("FileScan parquet [r_regionkey") == 2
+
+
 def test_mart_amounts_are_exact(spark, tmp_path):
     t = build(spark, lineitem=[line(10, 1, 1, 1, qty="3", price="100.01", disc="0.05", tax="0.07")])
     publish_consistent(spark, t, "cascade_test", str(tmp_path))
