dropoff_wait_times: equal trips are combined before they are copied

Symptom: the report shuffled 293 MB over 0.04 GB of trips, in two shuffles of three rows a trip.
Evidence: 3.1 million copies of 1.2 million trips were grouped to drop repeats, which removed hardly any, and then shuffled again by taxi and time slot.
Fix: equal trips are combined first, as one row each; only the shuffle by taxi and time slot carries the copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 554 s, shuffle 3.28 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 436 -> 269 MB; at 6 GB of input CPU 2891 -> 2262 s, shuffle 19.15 -> 10.92 GB, spill 3.19 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 77 -> 53 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 1 GB of input CPU 591 -> 461 s, shuffle 3.28 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 436 -> 269 MB.

@@ -56,32 +56,29 @@ def _timed_taxi_trips(trips: DataFrame) -> DataFrame:
 def dropoff_waits(trips: DataFrame, max_wait_hours: int = 4) -> DataFrame:
     """Per map cell: dropoffs, how many of them the taxi's next pickup follows within ``max_wait_hours``, and the mean wait.
 
-    Taxis without a known medallion and trips with a default time are left out. Time is cut into slots as long as the
-    longest wait, so a dropoff's next pickup lies in its own slot or the one after. Every pickup is put into both of its
-    possible slots, once however many trips share it, and each slot is searched on its own: no task holds all trips of a taxi.
+    Taxis without a known medallion and trips with a default time are left out. Equal trips are first combined, on each executor
+    before the shuffle. Time is cut into slots as long as the longest wait, so a dropoff's next pickup lies in its own slot or the
+    one after. Every pickup is put into both of its possible slots, and each slot is searched on its own: no task holds all trips
+    of a taxi.
     """
     pickup, dropoff, longest = F.col("pickup"), F.col("dropoff"), max_wait_hours * 3600
-    known = (_timed_taxi_trips(trips)
-             .select("medallion", wall_seconds("pickup_datetime").alias("pickup"), wall_seconds("dropoff_datetime").alias("dropoff"),
-                     map_cell(F.col("dropoff_longitude"), LONGITUDE_LIMIT).alias("dropoff_lon"),
-                     map_cell(F.col("dropoff_latitude"), LATITUDE_LIMIT).alias("dropoff_lat")))
+    rides = (_timed_taxi_trips(trips)
+             .groupBy("medallion", wall_seconds("pickup_datetime").alias("pickup"), wall_seconds("dropoff_datetime").alias("dropoff"),
+                      map_cell(F.col("dropoff_longitude"), LONGITUDE_LIMIT).alias("dropoff_lon"),
+                      map_cell(F.col("dropoff_latitude"), LATITUDE_LIMIT).alias("dropoff_lat"))
+             .agg(F.count(F.lit(1)).alias("dropoffs")))
 
     # The next pickup is later than the trip's own, even where the dropoff isn't.
     free = F.greatest(dropoff, pickup + 1)
-    nothing = F.lit(None)
-    events = F.array(
-        F.struct(free.alias("at"), F.floor(free / longest).alias("slot"), nothing.cast("bigint").alias("next"),
-                 dropoff.alias("dropoff"), F.col("dropoff_lon"), F.col("dropoff_lat")),
-        *[F.struct(pickup.alias("at"), (F.floor(pickup / longest) - back).alias("slot"), pickup.alias("next"),
-                   nothing.cast("bigint").alias("dropoff"), nothing.cast("decimal(5,2)").alias("dropoff_lon"),
-                   nothing.cast("decimal(5,2)").alias("dropoff_lat")) for back in (0, 1)])
-    distinct = (known.select("medallion", F.explode(events).alias("event")).select("medallion", "event.*")
-                .where("next IS NOT NULL OR (dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL)")
-                .groupBy("medallion", "slot", "at", "next", "dropoff", "dropoff_lon", "dropoff_lat")
-                .agg(F.count(F.lit(1)).alias("dropoffs")))
+    ends = F.struct(free.alias("at"), F.floor(free / longest).alias("slot"), dropoff, "dropoff_lon", "dropoff_lat", "dropoffs")
+    starts = [F.struct(pickup.alias("at"), (F.floor(pickup / longest) - back).alias("slot"),
+                       *[F.lit(None).alias(c) for c in ("dropoff", "dropoff_lon", "dropoff_lat", "dropoffs")]) for back in (0, 1)]
+    events = (rides.select("medallion", F.explode(F.array(ends, *starts)).alias("event")).select("medallion", "event.*")
+              .where("dropoff IS NULL OR (dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL)"))
     # Latest first, so that the least pickup so far is the next one.
     from_the_end = Window.partitionBy("medallion", "slot").orderBy(F.desc("at"))
-    found = (distinct.withColumn("wait", F.min("next").over(from_the_end) - dropoff).where("next IS NULL")
+    following = F.min(F.when(dropoff.isNull(), F.col("at"))).over(from_the_end)
+    found = (events.withColumn("wait", following - dropoff).where("dropoff IS NOT NULL")
              .withColumn("fares", F.when(F.col("wait") <= longest, F.col("dropoffs")).otherwise(0)))
     mean = decimal_ratio(F.sum(F.col("wait") * F.col("fares")).cast("decimal(20,0)"), F.sum("fares").cast("decimal(20,0)"))
     return (found.groupBy("dropoff_lon", "dropoff_lat")

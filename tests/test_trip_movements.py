@@ -132,6 +132,15 @@ def test_waits_match_a_plain_search_with_one_busy_taxi(spark):
     assert _waits(spark, rows) == expected
 
 
+def test_equal_trips_are_shuffled_once(spark):
+    rows = [("A", 0, 10, "1")] * 3 + [("A", 20, 30, "2")] * 2 + [(None, 0, 10, "3"), ("A", 25, 40, None)]
+    assert _waits(spark, rows) == {"1.00": (3, 3, D(600)), "2.00": (2, 0, None)}
+    trips = spark.createDataFrame([], WAIT_INPUT)
+    plan = trip_movements.dropoff_waits(trips)._jdf.queryExecution().executedPlan().toString()
+    # Copies for the slots are made after the first shuffle, which gets trips that are already combined.
+    assert plan.rindex("Generate") < plan.rindex("Exchange") < plan.rindex("partial_count")
+
+
 def _double_booked(spark, rows):
     """(trips, double-booked ones) per day of February 2013; times are in minutes since its start."""
     start = datetime.datetime(2013, 2, 1)
