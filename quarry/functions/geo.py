trip_cell_flows: each map cell is worked out once

Symptom: the report took 1,311 CPU seconds a GB, nearly all in the stage that reads the trips.
Evidence: the filter for trips without a cell was moved below the cells, so that it held the whole text parsing of all four, several times over; the cells were then parsed again for the grouping.
Fix: trips without all four cells go into one group, which is dropped after the grouping; cells are cut from the text with plain string functions in place of two of three regular expressions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 828 -> 230 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4245 -> 641 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 130 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 772 -> 223 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 54 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarry.functions.decimals import dec
-from quarry.functions.parsing import PLAIN_NUMBER_PATTERN, present
+from quarry.functions.parsing import PLAIN_NUMBER_PATTERN
 
 # The largest longitude and latitude either side of zero.
 LONGITUDE_LIMIT, LATITUDE_LIMIT = 180, 90
@@ -18,9 +18,11 @@ def map_cell(coordinate: Column, limit: int) -> Column:
     NULL for anything else: missing or junk text, zero, or a value outside ``-limit`` to ``limit``. Digits beyond
     the second decimal only matter for being there or not, so any number of them is exact.
     """
-    text = F.when(present(coordinate).rlike(PLAIN_NUMBER_PATTERN), coordinate)
-    toward_zero = F.regexp_replace(text, r"(\.\d{2})\d+\z", "$1").try_cast("decimal(38,2)")
-    more = text.rlike(r"\.\d{2}\d*[1-9]")
+    # No missing token looks like a plain number.
+    text = F.when(coordinate.rlike(PLAIN_NUMBER_PATTERN), coordinate)
+    whole = F.length(F.substring_index(text, ".", 1))
+    toward_zero = text.substr(F.lit(1), whole + 3).try_cast("decimal(38,2)")
+    more = F.ltrim(text.substr(whole + 4, F.length(text)), F.lit("0")) != ""
     size = F.abs(toward_zero)
     usable = ((size != 0) | more) & ((size < limit) | ((size == limit) & ~more))
     below = F.when(text.startswith("-") & more, dec("0.01")).otherwise(dec("0.00"))

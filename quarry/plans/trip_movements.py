@@ -3,6 +3,8 @@ passenger, taxis on two trips at once, impossible speeds."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +44,12 @@ def cell_flows(trips: DataFrame) -> DataFrame:
              for short, name, limit in (("lon", "longitude", LONGITUDE_LIMIT), ("lat", "latitude", LATITUDE_LIMIT))}
     placed = trips.select("trip_time_in_secs", "total_amount", *[cell.alias(name) for name, cell in cells.items()])
     secs = decimal_ratio(F.sum("trip_time_in_secs").cast("decimal(20,0)"), F.count("trip_time_in_secs").cast("decimal(20,0)"))
-    return (placed.dropna(subset=list(cells)).groupBy(*cells)
-            .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount"),
-                 secs.cast("decimal(19,6)").alias("avg_secs")))
+    # Spark would work out every cell twice for a filter before the grouping. So the trips left out form one group, which counts none.
+    usable = reduce(lambda a, b: a & b, [F.col(name).isNotNull() for name in cells])
+    return (placed.groupBy(*[F.when(usable, F.col(name)).alias(name) for name in cells])
+            .agg(F.count_if(usable).alias("trips"), F.sum("total_amount").alias("total_amount"),
+                 secs.cast("decimal(19,6)").alias("avg_secs"))
+            .where("trips > 0"))
 
 
 def _timed_taxi_trips(trips: DataFrame) -> DataFrame:

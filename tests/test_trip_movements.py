@@ -80,12 +80,26 @@ def test_one_row_per_licence_and_slot_is_put_in_order(spark):
     ("-73.985", "-73.99"), ("-73.98", "-73.98"), ("-73.98000", "-73.98"), ("73.989999", "73.98"), ("+1.5", "1.50"), (".5", "0.50"),
     ("-.001", "-0.01"), ("-0.00000000000000000000000000000000000000001", "-0.01"), ("0.001", "0.00"), ("180", "180.00"), ("-180.00", "-180.00"),
     ("-179.999", "-180.00"), ("180.000000000000000000000000000000000001", None), ("181", None), ("0", None), ("-0.000", None),
+    ("5.", "5.00"), ("-5.", "-5.00"), ("-1.230", "-1.23"), ("007.5", "7.50"), ("1.5 ", None), (".", None),
     ("", None), ("NA", None), ("1,25", None), ("1e2", None), (None, None), ("9" * 50, None)])
 def test_map_cells(spark, text, cell):
     got = spark.createDataFrame([(text,)], "c string").select(map_cell(F.col("c"), 180)).first()[0]
     assert got == (None if cell is None else D(cell))
 
 
+def test_cells_are_worked_out_once_for_each_trip(spark):
+    schema = ("pickup_longitude string, pickup_latitude string, dropoff_longitude string, dropoff_latitude string, "
+              "trip_time_in_secs int, total_amount decimal(10,2)")
+    here, there = ("-73.985", "40.75"), ("-73.98", "40.7")
+    trips = spark.createDataFrame([(*here, *there, 60, D(5)), (*here, *there, 61, None), (*here, *here, None, None), (*here, "0", "0", 1, D(1)),
+                                   (*here, "-73.98", None, 1, D(1)), ("bad", "40.75", *there, 1, D(1)), (None, None, None, None, 1, D(1))], schema)
+    flows = trip_movements.cell_flows(trips)
+    start, end = (D("-73.99"), D("40.75")), (D("-73.98"), D("40.70"))
+    assert_same_rows(flows.collect(), [(*start, *end, 2, D(5), D("60.5")), (*start, *start, 1, None, None)])
+    plan = flows._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "longitude" in line]
+
+
 def test_speed_limit_is_exact(spark):
     rows = [(D("5.00"), 180), (D("5.01"), 180), (D("5.00"), 179), (D("1.00"), 0), (D("1.00"), -5), (D("-1.00"), 0), (D("9999.00"), None)]
     day = datetime.datetime(2013, 2, 1)
